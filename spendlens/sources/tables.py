@@ -38,10 +38,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# On read, an unquoted empty field is null and a quoted one ("") empty text.
+# The parser reports the former as ``nullValue``; a value that cannot occur
+# in text keeps the two apart (Spark would otherwise turn both into null).
+_READ_NULL_MARK = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export with a header row; every column is text, by name."""
-    reader = spark.read.options(**{k: v for k, v in _CSV_OPTIONS.items() if k != "emptyValue"})
-    return reader.option("emptyValue", "").option("inferSchema", "false").csv(path)
+    options = dict(_CSV_OPTIONS, nullValue=_READ_NULL_MARK, emptyValue="", inferSchema="false")
+    return spark.read.options(**options).csv(path)
 
 
 def write_csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
