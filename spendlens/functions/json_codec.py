@@ -28,9 +28,17 @@ def body_text(value: Column | str) -> Column:
     return _col(value).cast("string")
 
 
+# Options of every decoder.  Stating them also keeps the optimizer from
+# splitting one decode into a separate parse per extracted field.
+DECODE_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+
+
 def decode_fields(text: Column | str, schema: T.StructType) -> Column:
-    """Struct of the named fields of a JSON object body (see module doc)."""
-    return F.from_json(_col(text), schema)
+    """Struct of the named fields of a JSON object body (see module doc).
+
+    The body is parsed once per message however many fields are taken.
+    """
+    return F.from_json(_col(text), schema, DECODE_OPTIONS)
 
 
 def as_object(text: Column | str) -> Column:
@@ -39,7 +47,7 @@ def as_object(text: Column | str) -> Column:
     Null when the body is not a JSON object.  Bare NaN and Infinity are
     accepted as numbers.
     """
-    return F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()))
+    return F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()), DECODE_OPTIONS)
 
 
 def is_object(text: Column | str) -> Column:
