@@ -218,8 +218,8 @@ def transaction_value(rows: DataFrame):
 
 
 def transaction_messages(transaction_rows: DataFrame, topic: str = TRANSACTION_TOPIC, keyed: bool = True) -> DataFrame:
-    """Transaction lines as messages, keyed by transaction id or unkeyed."""
-    key = blank_to_null("id_transacao") if keyed else F.lit(None).cast("string")
+    """Transaction lines as messages, keyed by the transaction id text or unkeyed."""
+    key = F.col("id_transacao") if keyed else F.lit(None).cast("string")
     return transaction_rows.select(
         F.lit(topic).alias("topic"), key.alias("key"), transaction_value(transaction_rows).alias("value")
     )

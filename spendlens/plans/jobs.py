@@ -452,3 +452,22 @@ def synthetic_transactions(
     if n is None:
         n = 6 * rows.count()
     return synthetic.synthetic_transactions(spark, ids, max(1, n), profile, seed, as_of)
+
+
+# --- further reports --------------------------------------------------------
+
+
+def folded_category_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.folded_category_metrics(_transactions(spark, tables_dir), _customers(spark, tables_dir))
+
+
+def top_customers_by_state(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return reports.top_customers_by_state(_transactions(spark, tables_dir), _customers(spark, tables_dir), k)
+
+
+def monthly_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_category_trend(_transactions(spark, tables_dir), _customers(spark, tables_dir))
+
+
+def amount_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.amount_problems(read_table(spark, tables_dir, TRANSACTIONS))

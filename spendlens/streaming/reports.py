@@ -119,8 +119,9 @@ def orphan_messages(log: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Decoded messages (JSON objects only) whose customer id is null, empty
     or unknown.  ``known_ids`` holds the distinct customer ids."""
     d = decoded_transactions(log, keep=["partition", "offset"], with_object_flag=True).where("is_object")
-    d = d.withColumn(KEY, F.nullif(F.col(KEY), F.lit("")))
-    return d.join(known_ids, KEY, "left_anti").select("partition", "offset", "transaction_id", KEY, "amount")
+    d = d.withColumn("_match", F.nullif(F.col(KEY), F.lit("")))
+    known = known_ids.select(F.col(KEY).alias("_match"))
+    return d.join(known, "_match", "left_anti").select("partition", "offset", "transaction_id", KEY, "amount")
 
 
 def decoded_with_position(log: DataFrame) -> DataFrame:
