@@ -95,3 +95,16 @@ def test_table_profile(spark):
     assert got[0] == ("transaction_rows", 1, "id_transacao", "string", 8, 0)
     assert got[1][2:] == ("id_cliente", "string", 8, 1)
     assert [r[1] for r in got] == [1, 2, 3, 4, 5, 6]
+
+
+def test_single_pass_reports_equal_separate_reports(spark, data_root):
+    import os
+
+    from spendlens.sources.tables import read_table
+
+    sf = os.path.join(data_root, "sf0.01")
+    cust, tx = read_table(spark, sf, "customer_rows"), read_table(spark, sf, "transaction_rows")
+    separate = batch.report_frames(cust, tx)
+    combined = batch.split_reports(batch.combined_report_totals(cust, tx))
+    for name in batch.REPORTS:
+        assert [tuple(r) for r in combined[name].collect()] == [tuple(r) for r in separate[name].collect()], name
