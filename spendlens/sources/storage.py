@@ -48,8 +48,12 @@ def job_location(spark: SparkSession, job: str, *inputs: str) -> str:
 
     The same job over the same inputs maps to the same folder, so a streaming
     job resumes from its checkpoint after a restart; other inputs get their own.
+    The library version is part of the identity: state written by another
+    version, whose results may differ, is never resumed.
     """
-    return f"{work_root(spark)}/spendlens/{job}/{_digest(inputs)}"
+    from spendlens import __version__
+
+    return f"{work_root(spark)}/spendlens/{job}/{_digest((__version__,) + inputs)}"
 
 
 def run_location(spark: SparkSession, job: str, *inputs: str) -> str:

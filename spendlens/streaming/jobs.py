@@ -219,8 +219,9 @@ def start_approx_top_customers(spark: SparkSession, job: StreamJob, k: int = 10,
     summary_path = f"{job.folder}/summary"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        d = reports.with_cents(decoded_transactions(batch)).where(F.col("customer_id").isNotNull() & F.col("cents").isNotNull())
-        weights = d.select("customer_id", F.col("cents").cast("double").alias("weight"))
+        d = decoded_transactions(batch)
+        finite = F.col("amount").isNotNull() & ~F.isnan("amount") & (F.abs("amount") < F.lit(float("inf")))
+        weights = d.where(F.col("customer_id").isNotNull() & finite).select("customer_id", F.col("amount").alias("weight"))
         previous = read_snapshot(spark, summary_path, before=batch_id)
         write_snapshot(merge_heavy_hitters(previous, weights, "customer_id", capacity), summary_path, batch_id)
         summary = read_snapshot(spark, summary_path, before=batch_id + 1)
