@@ -82,6 +82,35 @@ class TopicLog:
         df = df.select(*_ENVELOPE_COLUMNS)
         return df.where(F.col("topic").isin(list(topics))) if topics else df
 
+    def _envelope(self, messages: DataFrame) -> DataFrame:
+        return messages.select(
+            F.col("key").cast("binary").alias("key"),
+            F.col("value").cast("binary").alias("value"),
+            F.col("topic").cast("string").alias("topic"),
+            F.lit(None).cast("int").alias("partition"),
+            F.lit(None).cast("long").alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+        )
+
+    def publish_stream(self, messages: DataFrame, checkpoint: str, name: str | None = None, trigger=None):
+        """Publish a stream of messages (topic, key, value) as they arrive;
+        returns the running query.  ``trigger`` is a ``streaming.runner.Trigger``."""
+        if self.bootstrap_servers:
+            writer = (
+                messages.select("topic", F.col("key").cast("binary"), F.col("value").cast("binary"))
+                .writeStream.format("kafka")
+                .option("kafka.bootstrap.servers", self.bootstrap_servers)
+                .options(**self.options)
+            )
+        else:
+            writer = self._envelope(messages).writeStream.format("parquet").option("path", self.path)
+        writer = writer.option("checkpointLocation", checkpoint)
+        if name:
+            writer = writer.queryName(name)
+        if trigger is not None:
+            writer = trigger.apply(writer)
+        return writer.start()
+
     def publish(self, messages: DataFrame) -> None:
         """Append ``messages`` (columns topic, key, value; text or bytes) to the log.
 
@@ -97,15 +126,4 @@ class TopicLog:
                 .save()
             )
             return
-        (
-            messages.select(
-                F.col("key").cast("binary").alias("key"),
-                F.col("value").cast("binary").alias("value"),
-                F.col("topic").cast("string").alias("topic"),
-                F.lit(None).cast("int").alias("partition"),
-                F.lit(None).cast("long").alias("offset"),
-                F.current_timestamp().alias("timestamp"),
-            )
-            .write.mode("append")
-            .parquet(self.path)
-        )
+        self._envelope(messages).write.mode("append").parquet(self.path)

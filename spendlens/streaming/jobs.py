@@ -62,14 +62,17 @@ def _measured_bytes(df: DataFrame) -> int:
 def static_side(df: DataFrame, key: str = "customer_id", broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Prepare the fixed side of a stream-static join once per query.
 
-    Its size is measured with one aggregate.  Within ``broadcast_bytes`` it
-    is broadcast; beyond that it is hash-partitioned on the key and cached,
-    so each micro-batch shuffles only its own new rows.
+    The side is hash-partitioned on the key and cached, so micro-batches
+    never re-read or re-aggregate its source; measuring its size fills the
+    cache.  Within ``broadcast_bytes`` it is then broadcast to the stream's
+    tasks; beyond that each micro-batch shuffles only its own new rows to the
+    cached partitions.
     """
-    if _measured_bytes(df) <= broadcast_bytes:
-        return F.broadcast(df)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, key).persist()
+    cached = df.repartition(parts, key).persist()
+    if _measured_bytes(cached) <= broadcast_bytes:
+        return F.broadcast(cached)
+    return cached
 
 
 def _empty_log(spark: SparkSession) -> DataFrame:

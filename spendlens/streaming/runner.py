@@ -69,6 +69,19 @@ def start_foreach(df: DataFrame, fn, checkpoint: str, name: str, trigger: Trigge
     return trigger.apply(writer).start()
 
 
+def start_console(df: DataFrame, name: str, trigger: Trigger = EVERY_5_SECONDS, mode: str = "complete", num_rows: int = 10) -> StreamingQuery:
+    """Print each micro-batch's result to the driver's console (for watching
+    a small report; rows are shown untruncated)."""
+    writer = (
+        df.writeStream.outputMode(mode)
+        .format("console")
+        .option("numRows", num_rows)
+        .option("truncate", "false")
+        .queryName(name)
+    )
+    return trigger.apply(writer).start()
+
+
 class StreamFailure(RuntimeError):
     """A streaming query failed; every query of the job was stopped."""
 

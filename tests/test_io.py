@@ -101,3 +101,19 @@ def test_latest_messages_ranks_by_time_partition_offset(spark):
     rows = [(None, b"v", "a", p, o, t + dt.timedelta(seconds=s)) for p, o, s in [(0, 1, 1), (1, 1, 1), (0, 2, 0), (0, 3, 5)]]
     got = [(r.rank, r.partition, r.offset) for r in monitor.latest_messages(spark.createDataFrame(rows, ENVELOPE), 3).orderBy("rank").collect()]
     assert got == [(1, 0, 3), (2, 1, 1), (3, 0, 1)]
+
+
+def test_streamed_publish_appends_each_message_once(spark, tmp_path):
+    from spendlens.streaming.runner import AVAILABLE_NOW, await_all
+
+    src = tmp_path / "lines"
+    fixtures.transactions(spark).coalesce(1).write.parquet(str(src / "a"))
+    fixtures.transactions(spark).coalesce(1).write.parquet(str(src / "b"))
+    lines = spark.readStream.schema(fixtures.TRANSACTION_COLUMNS).option("maxFilesPerTrigger", 1).parquet(str(src / "*"))
+    log = TopicLog(path=str(tmp_path / "log"))
+    q = log.publish_stream(messages.transaction_messages(lines, keyed=False), str(tmp_path / "cp"), "publish_test", AVAILABLE_NOW)
+    await_all([q], 120)
+    assert log.read(spark).where("key IS NULL AND topic = 'transacoes'").count() == 16
+    q = log.publish_stream(messages.transaction_messages(lines, keyed=False), str(tmp_path / "cp"), "publish_test", AVAILABLE_NOW)
+    await_all([q], 120)
+    assert log.read(spark).count() == 16
