@@ -386,7 +386,7 @@ def watermarked_daily_spend(spark: SparkSession, tables_dir: str, lateness: str
 def customer_topic_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "customer_topic_upsert")
     await_all([stream_jobs.start_customer_upsert(spark, job)], STREAM_TIMEOUT_S)
-    snap = read_snapshot(spark, job.result)
+    snap = stream_jobs.customer_table(spark, job)
     if snap is None:
         empty = messages.decoded_customers(_empty_log(spark), keep=["partition", "offset", "timestamp"])
         snap = stream_jobs.latest_customers(empty)
@@ -394,6 +394,15 @@ def customer_topic_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_category_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category metrics counting each transaction id once (its earliest copy),
+    over the whole topic at once.  ``dedup_category_metrics_stream`` keeps
+    the same result current as messages arrive."""
+    return stream_jobs.dedup_metrics(messages.dedup_transaction_messages(_log(spark, tables_dir)))
+
+
+def dedup_category_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming form: the earliest copy per transaction id is kept in the
+    state store and only metric changes are applied per micro-batch."""
     job = _stream_job(spark, tables_dir, "dedup_category_metrics")
     await_all([stream_jobs.start_dedup_category_metrics(spark, job)], STREAM_TIMEOUT_S)
     empty = stream_jobs.dedup_metrics(messages.dedup_transaction_messages(_empty_log(spark)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.operators.approx import merge_heavy_hitters
-from spendlens.operators.messages import DEDUP_COLUMNS, decoded_customers, decoded_transactions, first_copy_per_transaction
+from spendlens.operators.messages import decoded_customers, decoded_transactions
 from spendlens.operators.monitor import partition_offsets
 from spendlens.operators.reports import known_customer_ids
 from spendlens.schemas import ENVELOPE, TRANSACTION_TOPIC
@@ -161,48 +161,157 @@ def customer_table_view(table: DataFrame) -> DataFrame:
     )
 
 
-def start_customer_upsert(spark: SparkSession, job: StreamJob) -> StreamingQuery:
+# Micro-batches between two compactions of the customer table's change log.
+COMPACT_EVERY = 10
+
+
+def _read_changes(spark: SparkSession, path: str, after: int | None) -> DataFrame | None:
+    try:
+        changes = spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    return changes if after is None else changes.where(F.col("batch") > F.lit(int(after)))
+
+
+def customer_table(spark: SparkSession, job: StreamJob) -> DataFrame | None:
+    """Current customer table of an upsert job: the latest compacted version
+    merged with the changes written since it."""
+    base = read_snapshot(spark, job.result)
+    through = None
+    if base is not None:
+        through = base.agg(F.max("through_batch")).first()[0]
+        base = base.drop("through_batch")
+    changes = _read_changes(spark, f"{job.folder}/changes", through)
+    if changes is not None:
+        changes = changes.drop("batch")
+    parts = [p for p in (base, changes) if p is not None]
+    if not parts:
+        return None
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_customers(merged)
+
+
+def start_customer_upsert(spark: SparkSession, job: StreamJob, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep a customer table current from the customer topic.
 
-    Every micro-batch takes the latest message per id in the batch and merges
-    it into the table: new ids are inserted, and an id is replaced when the
-    new message is later (timestamp, partition, offset).  The merged table is
-    written as the next snapshot version, keyed by the batch id.
+    Each micro-batch writes only its latest message per id into a change log,
+    one folder per batch id (a replayed batch rewrites its own folder).  The
+    table is the latest version per id (timestamp, partition, offset) over a
+    compacted base and the changes after it; every ``compact_every`` batches
+    the changes are folded into a new base.  A batch therefore costs in
+    proportion to its own messages, plus a periodic compaction.
     """
     from spendlens.schemas import CUSTOMER_TOPIC
 
+    changes_path = f"{job.folder}/changes"
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = decoded_customers(batch, keep=_META, with_object_flag=True).where("is_object").drop("is_object")
-        updates = latest_customers(incoming)
-        previous = read_snapshot(spark, job.result, before=batch_id)
-        merged = updates if previous is None else latest_customers(previous.unionByName(updates))
-        write_snapshot(merged, job.result, batch_id)
+        latest_customers(incoming).write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            base = read_snapshot(spark, job.result, before=batch_id)
+            through = None
+            if base is not None:
+                through = base.agg(F.max("through_batch")).first()[0]
+                base = base.drop("through_batch")
+            changes = _read_changes(spark, changes_path, through).where(F.col("batch") <= F.lit(batch_id)).drop("batch")
+            pool = changes if base is None else base.unionByName(changes)
+            write_snapshot(latest_customers(pool).withColumn("through_batch", F.lit(batch_id).cast("long")), job.result, batch_id)
 
     stream = job.stream(spark, topics=[CUSTOMER_TOPIC])
     return start_foreach(stream, merge, job.checkpoint(), "customer_topic_upsert", job.trigger)
 
 
-def start_dedup_category_metrics(spark: SparkSession, job: StreamJob) -> StreamingQuery:
-    """Category metrics counting each transaction id once.
+# State kept per transaction id and the per-category changes it emits.
+_KEPT_STATE = "timestamp timestamp, partition int, offset long, category string, cents long"
+_METRIC_DELTA = "category string, d_count long, d_amounts long, d_cents long"
+
 
-    The kept copy per id (earliest timestamp, partition, offset) is merged
-    batch by batch into a table; the metrics are then recomputed from it.
+def kept_copy_deltas(log: DataFrame) -> DataFrame:
+    """Stream of per-category metric changes as the kept copy of each
+    transaction id is first set or replaced by an earlier copy.
+
+    The kept copy per id lives in the state store (one small row per id);
+    each micro-batch touches only the ids it carries.
     """
-    kept_path = f"{job.folder}/kept"
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # Defined here so that it is shipped to the executors by value, with no
+    # need for this package to be installed there.
+    def kept_copy_changes(key, frames, state):
+        """For one transaction id: keep the earliest copy (timestamp, partition,
+        offset) in state and, when it changes, emit the change of its category's
+        count, number of amounts and cents."""
+        import pandas as pd
+
+        old = tuple(state.get) if state.exists else None
+        best = old
+        for pdf in frames:
+            cols = [pdf[c].tolist() for c in ("timestamp", "partition", "offset", "category", "cents")]
+            for ts, part, off, category, cents in zip(*cols):
+                candidate = (ts.to_pydatetime(), int(part), int(off))
+                if best is None or candidate < best[:3]:
+                    best = candidate + (None if category is None or category != category else category, None if cents != cents or cents is None else int(cents))
+        if best is None or best == old:
+            return
+        state.update(best)
+        if old is None:
+            yield pd.DataFrame({"category": [best[3]], "d_count": [1], "d_amounts": [int(best[4] is not None)], "d_cents": [best[4] or 0]})
+            return
+        yield pd.DataFrame(
+            {
+                "category": [old[3], best[3]],
+                "d_count": [-1, 1],
+                "d_amounts": [-int(old[4] is not None), int(best[4] is not None)],
+                "d_cents": [-(old[4] or 0), best[4] or 0],
+            }
+        )
+
+    d = reports.with_cents(decoded_transactions(log, keep=_META)).where(F.col("transaction_id").isNotNull())
+    d = d.select("transaction_id", "timestamp", "partition", "offset", "category", (F.col("cents") * 100).cast("long").alias("cents"))
+    return d.groupBy("transaction_id").applyInPandasWithState(
+        kept_copy_changes, _METRIC_DELTA, _KEPT_STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = decoded_transactions(batch, keep=_META)
-        previous = read_snapshot(spark, kept_path, before=batch_id)
-        pool = incoming if previous is None else previous.select(*DEDUP_COLUMNS).unionByName(incoming, allowMissingColumns=True)
-        write_snapshot(first_copy_per_transaction(pool), kept_path, batch_id)
-        kept = read_snapshot(spark, kept_path, before=batch_id + 1)
-        write_snapshot(dedup_metrics(kept), job.result, batch_id)
 
-    return start_foreach(job.stream(spark), merge, job.checkpoint(), "dedup_category_metrics", job.trigger)
+def start_dedup_category_metrics(spark: SparkSession, job: StreamJob) -> StreamingQuery:
+    """Category metrics counting each transaction id once (its earliest copy).
+
+    Each micro-batch's metric changes are added to a per-category totals
+    table (a few rows), written as the next snapshot version; the report is
+    derived from it.
+    """
+    totals_path = f"{job.folder}/totals"
+
+    def merge(deltas: DataFrame, batch_id: int) -> None:
+        previous = read_snapshot(spark, totals_path, before=batch_id)
+        pool = deltas if previous is None else previous.unionByName(deltas)
+        totals = (
+            pool.groupBy("category")
+            .agg(F.sum("d_count").alias("d_count"), F.sum("d_amounts").alias("d_amounts"), F.sum("d_cents").alias("d_cents"))
+            .where(F.col("d_count") != 0)
+        )
+        write_snapshot(totals, totals_path, batch_id)
+        write_snapshot(metrics_from_totals(read_snapshot(spark, totals_path, before=batch_id + 1)), job.result, batch_id)
+
+    return start_foreach(kept_copy_deltas(job.stream(spark)), merge, job.checkpoint(), "dedup_category_metrics", job.trigger)
+
+
+def metrics_from_totals(totals: DataFrame) -> DataFrame:
+    """Category metrics from per-category count, amounts and cents totals."""
+    money = (F.col("d_cents").cast("decimal(38,0)") / 100).cast("double")
+    return totals.select(
+        "category",
+        F.when(F.col("d_amounts") > 0, money / F.col("d_amounts")).alias("avg_amount"),
+        F.when(F.col("d_amounts") > 0, money).alias("total_amount"),
+        F.col("d_count").alias("transaction_count"),
+    )
 
 
 def dedup_metrics(kept: DataFrame) -> DataFrame:
-    """Category metrics over one kept copy per transaction id."""
+    """Category metrics over one kept copy per transaction id (batch form)."""
     d = reports.with_cents(kept)
     agg = d.groupBy("category").agg(
         F.count(F.lit(1)).alias("transaction_count"), F.count("cents").alias("_n"), F.sum("cents").alias("_cents")

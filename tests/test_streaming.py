@@ -91,16 +91,18 @@ CASES = {
         "snapshot",
     ),
     "upsert": (
-        lambda s, j, c: sj.start_customer_upsert(s, j),
+        lambda s, j, c: sj.start_customer_upsert(s, j, compact_every=2),
         lambda log, c: sj.latest_customers(
             messages.decoded_customers(log, keep=["partition", "offset", "timestamp"], with_object_flag=True).where("is_object").drop("is_object")
         ),
-        "snapshot",
+        "table",
     ),
 }
 
 
 def _result(spark, job, kind):
+    if kind == "table":
+        return sj.customer_table(spark, job)
     return read_snapshot(spark, job.result) if kind == "snapshot" else spark.read.parquet(job.result)
 
 
@@ -150,3 +152,26 @@ def test_watermarked_daily_spend_finalises_and_drops_late(spark, tmp_path):
     # 2024-01-01 closes once 2024-01-10 is seen; the late 2024-01-01 message of
     # that same batch still counts, because the watermark moves after a batch.
     assert got == [("2024-01-01", 2), ("2024-01-02", 1), ("2024-01-10", 1)]
+
+
+def test_dedup_replaces_kept_copy_when_an_earlier_copy_arrives_later(spark, tmp_path):
+    def msg(offset, minute, category, amount):
+        body = f'{{"id_transacao": "X", "valor": {amount}, "categoria": {category}}}'.encode()
+        return (b"X", body, "transacoes", 0, offset, T0 + dt.timedelta(minutes=minute))
+
+    log_dir = str(tmp_path / "log")
+    chunks = [
+        [msg(1, 60, '"a"', 5), msg(2, 0, '"z"', 1.25)],
+        [msg(3, 30, '"b"', 7)],
+        [msg(4, 30, '"c"', 9), msg(5, 90, "null", 11)],
+    ]
+    # Offset 2 is another transaction id so categories can coexist.
+    chunks[0][1] = (b"Y", b'{"id_transacao": "Y", "valor": 1.25, "categoria": "z"}', "transacoes", 0, 2, T0)
+    _write_chunks(spark, log_dir, chunks)
+    job = sj.StreamJob(TopicLog(path=log_dir), str(tmp_path / "job"), max_files_per_trigger=1)
+    _run(lambda j: sj.start_dedup_category_metrics(spark, j), job)
+    got = {r.category: (r.avg_amount, r.total_amount, r.transaction_count) for r in read_snapshot(spark, job.result).collect()}
+    assert got == {"b": (7.0, 7.0, 1), "z": (1.25, 1.25, 1)}
+    batch_log = spark.read.schema(ENVELOPE).parquet(log_dir)
+    expected = {r.category: (r.avg_amount, r.total_amount, r.transaction_count) for r in sj.dedup_metrics(messages.dedup_transaction_messages(batch_log)).collect()}
+    assert got == expected
