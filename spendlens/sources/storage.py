@@ -100,3 +100,16 @@ def read_snapshot(spark: SparkSession, path: str, before: int | None = None) ->
         if version is not None and (best_version is None or version > best_version):
             best, best_version = table.where(F.col(_VERSION) == F.lit(version)), version
     return None if best is None else best.drop(_VERSION)
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame | None:
+    """Version ``version`` of the snapshot table at ``path``, read directly
+    from its slot without looking for the latest version; None when that
+    slot does not hold it (the rows are filtered, so a slot holding another
+    version gives an empty frame)."""
+    if version < 0:
+        return None
+    table = _read_slot(spark, _slot_path(path, int(version) % 2))
+    if table is None:
+        return None
+    return table.where(F.col(_VERSION) == F.lit(int(version))).drop(_VERSION)

@@ -19,7 +19,7 @@ from spendlens.operators.messages import decoded_customers, decoded_transactions
 from spendlens.operators.monitor import partition_offsets
 from spendlens.operators.reports import known_customer_ids
 from spendlens.schemas import ENVELOPE, TRANSACTION_TOPIC
-from spendlens.sources.storage import read_snapshot, write_snapshot
+from spendlens.sources.storage import read_snapshot, read_version, write_snapshot
 from spendlens.sources.topics import TopicLog
 from spendlens.streaming import reports
 from spendlens.streaming.runner import AVAILABLE_NOW, Trigger, start_append, start_foreach, start_snapshot
@@ -286,7 +286,7 @@ def start_dedup_category_metrics(spark: SparkSession, job: StreamJob) -> Streami
     totals_path = f"{job.folder}/totals"
 
     def merge(deltas: DataFrame, batch_id: int) -> None:
-        previous = read_snapshot(spark, totals_path, before=batch_id)
+        previous = read_version(spark, totals_path, batch_id - 1)
         pool = deltas if previous is None else previous.unionByName(deltas)
         totals = (
             pool.groupBy("category")
@@ -294,7 +294,7 @@ def start_dedup_category_metrics(spark: SparkSession, job: StreamJob) -> Streami
             .where(F.col("d_count") != 0)
         )
         write_snapshot(totals, totals_path, batch_id)
-        write_snapshot(metrics_from_totals(read_snapshot(spark, totals_path, before=batch_id + 1)), job.result, batch_id)
+        write_snapshot(metrics_from_totals(read_version(spark, totals_path, batch_id)), job.result, batch_id)
 
     return start_foreach(kept_copy_deltas(job.stream(spark)), merge, job.checkpoint(), "dedup_category_metrics", job.trigger)
 
@@ -333,10 +333,18 @@ def start_approx_top_customers(spark: SparkSession, job: StreamJob, k: int = 10,
     def merge(batch: DataFrame, batch_id: int) -> None:
         d = decoded_transactions(batch)
         finite = F.col("amount").isNotNull() & ~F.isnan("amount") & (F.abs("amount") < F.lit(float("inf")))
-        weights = d.where(F.col("customer_id").isNotNull() & finite).select("customer_id", F.col("amount").alias("weight"))
-        previous = read_snapshot(spark, summary_path, before=batch_id)
+        # The batch's weights per customer feed three actions; decode them once.
+        weights = (
+            d.where(F.col("customer_id").isNotNull() & finite)
+            .groupBy("customer_id")
+            .agg(F.sum("amount").alias("weight"))
+            .persist()
+        )
+        # Every batch writes one version, so the previous one is batch_id - 1.
+        previous = read_version(spark, summary_path, batch_id - 1)
         write_snapshot(merge_heavy_hitters(previous, weights, "customer_id", capacity), summary_path, batch_id)
-        summary = read_snapshot(spark, summary_path, before=batch_id + 1)
+        weights.unpersist()
+        summary = read_version(spark, summary_path, batch_id)
         top = summary.orderBy(F.col("weight").desc(), F.col("customer_id").asc()).limit(k)
         write_snapshot(top.select("customer_id", F.col("weight").alias("estimated_total")), job.result, batch_id)
 

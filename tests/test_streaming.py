@@ -175,3 +175,23 @@ def test_dedup_replaces_kept_copy_when_an_earlier_copy_arrives_later(spark, tmp_
     batch_log = spark.read.schema(ENVELOPE).parquet(log_dir)
     expected = {r.category: (r.avg_amount, r.total_amount, r.transaction_count) for r in sj.dedup_metrics(messages.dedup_transaction_messages(batch_log)).collect()}
     assert got == expected
+
+
+def test_bounded_top_customers_stream_across_batches_and_restart(spark, tmp_path):
+    chunks = _messages(spark, 4)
+    log_dir = str(tmp_path / "log")
+    _write_chunks(spark, log_dir, chunks[:3])
+    job = sj.StreamJob(TopicLog(path=log_dir), str(tmp_path / "job"), max_files_per_trigger=1)
+
+    def exact():
+        d = messages.decoded_transactions(spark.read.schema(ENVELOPE).parquet(log_dir))
+        d = d.where("customer_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)")
+        totals = d.groupBy("customer_id").agg(F.sum("amount").alias("t")).collect()
+        return sorted(((r.customer_id, round(r.t, 6)) for r in totals), key=lambda x: (-x[1], x[0]))[:10]
+
+    for more in (False, True):
+        if more:
+            _write_chunks(spark, log_dir, chunks[3:])
+        _run(lambda j: sj.start_approx_top_customers(spark, j), job)
+        got = read_snapshot(spark, job.result).orderBy(F.col("estimated_total").desc(), "customer_id").collect()
+        assert [(r.customer_id, round(r.estimated_total, 6)) for r in got] == exact()
