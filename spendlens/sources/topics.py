@@ -70,10 +70,19 @@ class TopicLog:
         spark: SparkSession,
         topics: list[str] | None = None,
         max_files_per_trigger: int | None = None,
+        max_offsets_per_trigger: int | None = None,
     ) -> DataFrame:
-        """Messages of the log as a stream, from the earliest offset."""
+        """Messages of the log as a stream, from the earliest offset.
+
+        ``max_files_per_trigger`` (folder logs) and ``max_offsets_per_trigger``
+        (Kafka) bound the size of each micro-batch, which bounds the work any
+        one task can receive per batch, hot keys included.
+        """
         if self.bootstrap_servers:
-            df = self._kafka(spark.readStream, topics).load()
+            reader = self._kafka(spark.readStream, topics)
+            if max_offsets_per_trigger:
+                reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+            df = reader.load()
         else:
             reader = self._files(spark.readStream)
             if max_files_per_trigger:

@@ -41,6 +41,7 @@ class StreamJob:
     folder: str
     trigger: Trigger = AVAILABLE_NOW
     max_files_per_trigger: int | None = None
+    max_offsets_per_trigger: int | None = None
 
     @property
     def result(self) -> str:
@@ -50,7 +51,9 @@ class StreamJob:
         return f"{self.folder}/checkpoint/{name}"
 
     def stream(self, spark: SparkSession, topics: list[str] | None = (TRANSACTION_TOPIC,)) -> DataFrame:
-        return self.log.read_stream(spark, list(topics) if topics else None, self.max_files_per_trigger)
+        return self.log.read_stream(
+            spark, list(topics) if topics else None, self.max_files_per_trigger, self.max_offsets_per_trigger
+        )
 
 
 def _measured_bytes(df: DataFrame) -> int:

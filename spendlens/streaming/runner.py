@@ -82,6 +82,18 @@ def start_console(df: DataFrame, name: str, trigger: Trigger = EVERY_5_SECONDS,
     return trigger.apply(writer).start()
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB (bundled with Spark) instead of the
+    JVM heap.  Advised when running reports hold many groups (customers,
+    segments, transaction ids).  Takes effect for queries started afterwards
+    that have no checkpoint yet; a checkpoint keeps the provider it began with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 class StreamFailure(RuntimeError):
     """A streaming query failed; every query of the job was stopped."""
 

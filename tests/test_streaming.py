@@ -195,3 +195,37 @@ def test_bounded_top_customers_stream_across_batches_and_restart(spark, tmp_path
         _run(lambda j: sj.start_approx_top_customers(spark, j), job)
         got = read_snapshot(spark, job.result).orderBy(F.col("estimated_total").desc(), "customer_id").collect()
         assert [(r.customer_id, round(r.estimated_total, 6)) for r in got] == exact()
+
+
+def test_a_failing_query_stops_the_others_and_raises(spark, tmp_path):
+    from spendlens.streaming.runner import EVERY_5_SECONDS, StreamFailure, start_foreach
+
+    log_dir = str(tmp_path / "log")
+    _write_chunks(spark, log_dir, _messages(spark, 1))
+    stream = TopicLog(path=log_dir).read_stream(spark)
+
+    def boom(batch, batch_id):
+        raise ValueError("made-up failure for the test")
+
+    steady = start_foreach(stream, lambda b, i: None, str(tmp_path / "cp1"), "steady", EVERY_5_SECONDS)
+    failing = start_foreach(stream, boom, str(tmp_path / "cp2"), "failing", EVERY_5_SECONDS)
+    with pytest.raises(StreamFailure) as err:
+        await_all([steady, failing], 120)
+    assert "failing" in str(err.value)
+    assert not steady.isActive and not failing.isActive
+
+
+def test_rocksdb_state_store_gives_the_same_result(spark, tmp_path):
+    from spendlens.streaming.runner import use_rocksdb_state
+
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    use_rocksdb_state(spark)
+    try:
+        log_dir = str(tmp_path / "log")
+        _write_chunks(spark, log_dir, _messages(spark, 2))
+        job = sj.StreamJob(TopicLog(path=log_dir), str(tmp_path / "job"), max_files_per_trigger=1)
+        _run(lambda j: sj.start_category_metrics(spark, j), job)
+        expected = sr.category_metrics(spark.read.schema(ENVELOPE).parquet(log_dir))
+        assert normalised_rows(read_snapshot(spark, job.result).collect()) == normalised_rows(expected.collect())
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
