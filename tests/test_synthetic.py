@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators import synthetic
@@ -58,3 +59,13 @@ def test_live_transactions_have_uuid4_ids(spark):
     assert tx.select("transaction_id").distinct().count() == 500
     assert {r.city for r in tx.select("city").distinct().collect()} <= set(synthetic.LIVE_CITIES)
     assert str(tx.agg(F.min("date")).first()[0]) >= "2024-06-01"
+
+
+@pytest.mark.parametrize("profile, ages, states", [("seed", (18, 70), synthetic.SEED_STATES), ("live", (18, 80), synthetic.LIVE_STATES)])
+def test_every_allowed_value_appears_at_scale(spark, profile, ages, states):
+    df = synthetic.synthetic_customers(spark, 100_000, profile, 11)
+    got_ages = {r.age for r in df.select("age").distinct().collect()}
+    got_states = {r.state for r in df.select("state").distinct().collect()}
+    assert got_ages == set(range(ages[0], ages[1] + 1))
+    assert got_states == set(states)
+    assert df.select("customer_id").distinct().count() == 100_000
