@@ -18,7 +18,7 @@ from spendlens.functions.json_codec import (
     encode_json,
     is_object,
 )
-from spendlens.functions.parsing import amount_value, blank_to_null, double_cents, fold_text, parse_age, strict_date, utc_date
+from spendlens.functions.parsing import amount_value, blank_to_null, fold_text, parse_age, strict_date, utc_date
 from spendlens.schemas import (
     CUSTOMER_MESSAGE,
     CUSTOMER_NAMES,
@@ -133,18 +133,8 @@ def first_copy_per_transaction(decoded: DataFrame) -> DataFrame:
         decoded.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(F.min(order).alias("_first"), F.sum(copies).cast("long").alias("copies"))
-        .select(
-            "transaction_id",
-            "_first.customer_id",
-            "_first.amount",
-            "_first.date",
-            "_first.category",
-            "_first.city",
-            "_first.partition",
-            "_first.offset",
-            "_first.timestamp",
-            "copies",
-        )
+        .select("transaction_id", "_first.*", "copies")
+        .select(*DEDUP_COLUMNS)
     )
 
 
@@ -241,8 +231,3 @@ def json_documents(requests: DataFrame) -> DataFrame:
         value.alias("value"),
         accepted.alias("accepted"),
     )
-
-
-def amount_in_cents(c: str = "amount"):
-    """Helper for topic reports: a decoded double amount in exact cents."""
-    return double_cents(c)

@@ -18,7 +18,7 @@ from spendlens.operators.approx import merge_heavy_hitters
 from spendlens.operators.messages import decoded_customers, decoded_transactions
 from spendlens.operators.monitor import partition_offsets
 from spendlens.operators.reports import known_customer_ids
-from spendlens.schemas import ENVELOPE, TRANSACTION_TOPIC
+from spendlens.schemas import CUSTOMER_TOPIC, TRANSACTION_TOPIC
 from spendlens.sources.storage import read_snapshot, read_version, write_snapshot
 from spendlens.sources.topics import TopicLog
 from spendlens.streaming import reports
@@ -78,10 +78,6 @@ def static_side(df: DataFrame, key: str = "customer_id", broadcast_bytes: int =
     return cached
 
 
-def _empty_log(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ENVELOPE)
-
-
 def start_category_metrics(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     df = reports.category_metrics(job.stream(spark))
     return start_snapshot(df, job.result, job.checkpoint(), "stream_category_metrics", job.trigger)
@@ -206,8 +202,6 @@ def start_customer_upsert(spark: SparkSession, job: StreamJob, compact_every: in
     the changes are folded into a new base.  A batch therefore costs in
     proportion to its own messages, plus a periodic compaction.
     """
-    from spendlens.schemas import CUSTOMER_TOPIC
-
     changes_path = f"{job.folder}/changes"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
