@@ -62,14 +62,14 @@ ORDER BY ano DESC NULLS LAST, mes DESC NULLS LAST, total_gasto DESC NULLS LAST,
 """
 
 
-def enriched_transactions(tx: DataFrame, customers: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def enriched_transactions(tx: DataFrame, customers: DataFrame, hot_share: float | None = None) -> DataFrame:
     """Transactions joined to customers with year, month and age band."""
     facts = with_calendar(tx.where(F.col("customer_id").isNotNull()).drop("cents"))
     dim = customers.where(F.col("customer_id").isNotNull())
     return skew_safe_join(facts, dim, "customer_id", "inner", hot_share).select(*ENRICHED_COLUMNS)
 
 
-def high_value_transactions(tx: DataFrame, customers: DataFrame, threshold: float = 500, hot_share: float = 0.01) -> DataFrame:
+def high_value_transactions(tx: DataFrame, customers: DataFrame, threshold: float = 500, hot_share: float | None = None) -> DataFrame:
     """Joined transactions whose amount is strictly above ``threshold``."""
     facts = tx.where(F.col("customer_id").isNotNull() & (F.col("amount") > F.lit(threshold))).select(
         "transaction_id", "customer_id", "amount", "date", "category", "city"
@@ -80,7 +80,7 @@ def high_value_transactions(tx: DataFrame, customers: DataFrame, threshold: floa
     )
 
 
-def orphan_transactions(tx: DataFrame, customers: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def orphan_transactions(tx: DataFrame, customers: DataFrame, hot_share: float | None = None) -> DataFrame:
     """Transaction lines whose customer id is null or matches no customer line."""
     facts = tx.select("transaction_id", "customer_id", "amount")
     orphans = skew_safe_join(facts, known_customer_ids(customers), "customer_id", "left_anti", hot_share)

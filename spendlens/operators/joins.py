@@ -6,7 +6,8 @@ counts rows per key with a map-side combined aggregate, takes the keys that
 hold more than ``hot_share`` of the rows (at most ``1 / hot_share`` keys, so
 the list has a proven size bound), and spreads each hot key's fact rows over
 several salt buckets, copying the few matching dimension rows into every
-bucket.  The salt comes from a hash of the row, so a retried task puts every
+bucket.  By default a key is hot when it holds more rows than an average
+shuffle partition (or 1% of all rows, whichever is smaller).  The salt comes from a hash of the row, so a retried task puts every
 row in the same bucket again.  Other keys join as usual, and Spark (with
 adaptive execution) still chooses between a broadcast and a sort-merge join
 from the measured sizes.
@@ -26,7 +27,15 @@ _SALT = "_salt"
 _SALTS = "_salts"
 
 
-def hot_keys(facts: DataFrame, key: str, hot_share: float = 0.01) -> list[tuple]:
+def default_hot_share(spark) -> float:
+    """Share of all rows above which a key is hot: the smaller of 1% and the
+    share of one average shuffle partition, so that no key larger than a
+    partition stays in one task."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(0.01, 1.0 / max(parts, 1))
+
+
+def hot_keys(facts: DataFrame, key: str, hot_share: float | None = None) -> list[tuple]:
     """Keys of ``facts`` holding more than ``hot_share`` of its rows, each with
     the number of salt buckets its rows should be spread over.
 
@@ -35,6 +44,7 @@ def hot_keys(facts: DataFrame, key: str, hot_share: float = 0.01) -> list[tuple]
     """
     spark = facts.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot_share = hot_share or default_hot_share(spark)
     total = facts.count()
     if total == 0:
         return []
@@ -49,12 +59,13 @@ def skew_safe_join(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    hot_share: float = 0.01,
+    hot_share: float | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on equal, non-null ``key`` with hot keys salted.
 
     ``how`` is inner, left, left_semi or left_anti (facts on the left).  The
-    result equals ``facts.join(dim, key, how)``.
+    result equals ``facts.join(dim, key, how)``.  ``hot_share`` defaults to
+    ``default_hot_share``.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
