@@ -15,9 +15,14 @@ TABLES = ["customer_rows", "transaction_rows", "message_log", "publish_requests"
 NOT_COMPARED = {"observed_at"}
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request, data_root):
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and
+    repeated keys, where that copy is present."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
