@@ -26,11 +26,13 @@ _VERSION = "_snapshot_version"
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    chosen = sc.getCheckpointDir()
+    try:
+        chosen = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        chosen = None
     if chosen:
         return chosen.rstrip("/")
     raise RuntimeError(
