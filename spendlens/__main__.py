@@ -2,6 +2,13 @@
 
     python -m spendlens list
     python -m spendlens run JOB TABLES_DIR [--out PATH] [--show N]
+    python -m spendlens stream TABLES_DIR OUT_DIR [--bootstrap-servers HOSTS]
+                               [--interval "5 seconds" | --available-now]
+
+``stream`` runs the three running reports (category metrics, city spend,
+top customers) on the transaction topic until stopped; the topic is the
+``message_log`` table of TABLES_DIR, or a Kafka cluster.  Each report keeps
+its checkpoint and result under OUT_DIR and resumes from it.
 
 The session comes from the environment (``spark-submit`` settings, or local
 mode when run with plain ``python``).  ``--out`` writes the result as parquet;
@@ -37,7 +44,17 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables_dir")
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
+    stream = sub.add_parser("stream", help="run the three running reports until stopped")
+    stream.add_argument("tables_dir")
+    stream.add_argument("out_dir")
+    stream.add_argument("--bootstrap-servers")
+    stream.add_argument("--interval", default="5 seconds")
+    stream.add_argument("--available-now", action="store_true")
+    stream.add_argument("--max-offsets-per-trigger", type=int)
     args = parser.parse_args(argv)
+    if args.command == "stream":
+        run_stream(args)
+        return
     if args.command == "list":
         print("\n".join(job_names()))
         return
@@ -49,5 +66,22 @@ def main(argv: list[str] | None = None) -> None:
         result.show(args.show, truncate=False)
 
 
+def run_stream(args) -> None:
+    from spendlens.plans.replay import report_status, run_streaming_reports
+    from spendlens.sources.topics import TopicLog
+    from spendlens.streaming.runner import Trigger
+
+    spark = SparkSession.builder.appName("spendlens-streaming-reports").getOrCreate()
+    if args.bootstrap_servers:
+        options = {"maxOffsetsPerTrigger": str(args.max_offsets_per_trigger)} if args.max_offsets_per_trigger else {}
+        log = TopicLog(bootstrap_servers=args.bootstrap_servers, options=options)
+    else:
+        log = TopicLog.table(args.tables_dir)
+    customers = jobs.customer_dimension(spark, args.tables_dir)
+    trigger = Trigger(available_now=args.available_now, interval=args.interval)
+    results = run_streaming_reports(spark, log, customers, args.out_dir, trigger)
+    report_status(spark, results).show(truncate=False)
+
+
 if __name__ == "__main__":
     main()

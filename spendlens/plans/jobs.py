@@ -39,10 +39,14 @@ CATALOG = "topic_catalog"
 STREAM_TIMEOUT_S = 1800.0
 
 
-def _customers(spark, tables_dir):
+def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer export typed, with age bands: the customer side of joins."""
     return typed_customers(read_table(spark, tables_dir, CUSTOMERS))
 
 
+_customers = customer_dimension
+
+
 def _transactions(spark, tables_dir):
     return typed_transactions(read_table(spark, tables_dir, TRANSACTIONS))
 

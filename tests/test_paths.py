@@ -75,3 +75,16 @@ def test_command_line_lists_and_runs_jobs(tmp_path, data_root):
         timeout=600,
     )
     assert any(p.suffix == ".parquet" for p in out.iterdir())
+
+
+def test_command_line_streams_the_running_reports(tmp_path, data_root):
+    out = tmp_path / "reports"
+    done = subprocess.run(
+        [sys.executable, "-m", "spendlens", "stream", f"{data_root}/sf0.001", str(out), "--available-now"],
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "stream_top_customers" in done.stdout
+    assert sorted(p.name for p in out.iterdir()) == ["stream_category_metrics", "stream_city_spend", "stream_top_customers"]
