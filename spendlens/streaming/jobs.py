@@ -155,9 +155,7 @@ def latest_customers(decoded: DataFrame) -> DataFrame:
 
 def customer_table_view(table: DataFrame) -> DataFrame:
     """The customer table as users see it (without envelope positions)."""
-    return table.select(
-        "customer_id", "name", "age", "email", "state", F.col("timestamp").alias("updated_at")
-    )
+    return table.withColumnRenamed("timestamp", "updated_at").select(*CUSTOMER_TABLE_COLUMNS)
 
 
 # Micro-batches between two compactions of the customer table's change log.
