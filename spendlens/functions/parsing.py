@@ -120,13 +120,14 @@ def _accent_table() -> tuple[str, str]:
 
 
 def fold_text(c: Column | str) -> Column:
-    """Folded form of a label: surrounding white space removed, accents and
+    """Folded form of a label: surrounding white space (Unicode spaces
+    included) removed, accents and
     other combining marks dropped (as after NFD decomposition), lower case.
 
     'Saúde', 'saude' and ' SAUDE' all fold to 'saude'.  Null stays null.
     """
     src, dst = _accent_table()
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
     bare = F.regexp_replace(trimmed, r"\p{M}", "")
     return F.lower(F.translate(bare, src, dst))
 

@@ -14,9 +14,9 @@ from tests import fixtures
 
 
 def test_fold_text(spark):
-    words = ["Saúde", "saude", " SAUDE\t", "Saúde", "Eletrônicos", None, "Ça", "İ"]
+    words = ["Saúde", "saude", " SAUDE\t", "Saúde", "Eletrônicos", None, "Ça", "İ", "\u00a0Lazer\u3000"]
     got = [r.f for r in spark.createDataFrame([(w,) for w in words], "w string").select(fold_text("w").alias("f")).collect()]
-    assert got == ["saude", "saude", "saude", "saude", "eletronicos", None, "ca", "i"]
+    assert got == ["saude", "saude", "saude", "saude", "eletronicos", None, "ca", "i", "lazer"]
 
 
 def test_late_and_future_messages(spark):
