@@ -229,3 +229,30 @@ def test_rocksdb_state_store_gives_the_same_result(spark, tmp_path):
         assert normalised_rows(read_snapshot(spark, job.result).collect()) == normalised_rows(expected.collect())
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+
+
+def test_a_batch_replayed_after_a_crash_gives_the_same_result(spark, tmp_path):
+    from spendlens.streaming.runner import StreamFailure, snapshot_sink
+
+    log_dir = str(tmp_path / "log")
+    _write_chunks(spark, log_dir, _messages(spark, 3))
+    job = sj.StreamJob(TopicLog(path=log_dir), str(tmp_path / "job"), max_files_per_trigger=1)
+    write = snapshot_sink(job.result)
+    crashed = []
+
+    def crash_once_after_writing(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("made-up crash after the output was written")
+
+    def start():
+        df = sr.category_metrics(job.stream(spark))
+        writer = df.writeStream.outputMode("complete").option("checkpointLocation", job.checkpoint()).foreachBatch(crash_once_after_writing)
+        return writer.trigger(availableNow=True).start()
+
+    with pytest.raises(StreamFailure):
+        await_all([start()], 300)
+    await_all([start()], 300)
+    expected = sr.category_metrics(spark.read.schema(ENVELOPE).parquet(log_dir))
+    assert normalised_rows(read_snapshot(spark, job.result).collect()) == normalised_rows(expected.collect())
