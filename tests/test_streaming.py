@@ -256,3 +256,31 @@ def test_a_batch_replayed_after_a_crash_gives_the_same_result(spark, tmp_path):
     await_all([start()], 300)
     expected = sr.category_metrics(spark.read.schema(ENVELOPE).parquet(log_dir))
     assert normalised_rows(read_snapshot(spark, job.result).collect()) == normalised_rows(expected.collect())
+
+
+def test_dedup_deltas_are_not_applied_twice_after_a_crash(spark, tmp_path, monkeypatch):
+    from spendlens.streaming import runner
+    from spendlens.streaming.runner import StreamFailure
+
+    log_dir = str(tmp_path / "log")
+    _write_chunks(spark, log_dir, _messages(spark, 3))
+    job = sj.StreamJob(TopicLog(path=log_dir), str(tmp_path / "job"), max_files_per_trigger=1)
+    real_start = runner.start_foreach
+    crashed = []
+
+    def start_with_crash(df, fn, checkpoint, name, trigger=runner.AVAILABLE_NOW, mode="append"):
+        def wrapped(batch, batch_id):
+            fn(batch, batch_id)
+            if batch_id == 1 and not crashed:
+                crashed.append(batch_id)
+                raise RuntimeError("made-up crash after the output was written")
+
+        return real_start(df, wrapped, checkpoint, name, trigger, mode)
+
+    monkeypatch.setattr(sj, "start_foreach", start_with_crash)
+    with pytest.raises(StreamFailure):
+        await_all([sj.start_dedup_category_metrics(spark, job)], 300)
+    await_all([sj.start_dedup_category_metrics(spark, job)], 300)
+    batch_log = spark.read.schema(ENVELOPE).parquet(log_dir)
+    expected = sj.dedup_metrics(messages.dedup_transaction_messages(batch_log))
+    assert normalised_rows(read_snapshot(spark, job.result).collect()) == normalised_rows(expected.collect())
