@@ -44,9 +44,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 _READ_NULL_MARK = "\u0000"
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export with a header row; every column is text, by name."""
+def read_csv_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a CSV export with a header row; every column is text, by name.
+
+    ``multi_line`` allows quoted fields to hold line breaks; Spark then reads
+    each file in one task, so a large export should come as many files.  An
+    export known to hold no line breaks inside fields can be read with
+    ``multi_line=False``, which splits big files across tasks.
+    """
     options = dict(_CSV_OPTIONS, nullValue=_READ_NULL_MARK, emptyValue="", inferSchema="false")
+    options["multiLine"] = "true" if multi_line else "false"
     return spark.read.options(**options).csv(path)
 
 
