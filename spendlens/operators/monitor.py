@@ -58,7 +58,9 @@ def latest_messages(log: DataFrame, n: int = 50) -> DataFrame:
     partition, then offset, all descending.
 
     Filtering a row number against a constant lets Spark keep only the top
-    ``n`` rows per topic in every task before the shuffle.
+    ``n`` rows per topic in every task before the shuffle.  The window leaves
+    each topic in one partition, so sorting within partitions lists every
+    topic oldest first without another shuffle.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -72,7 +74,7 @@ def latest_messages(log: DataFrame, n: int = 50) -> DataFrame:
         "timestamp",
         body_text("key").alias("key"),
         body_text("value").alias("value"),
-    ).orderBy("topic", F.col("rank").desc())
+    ).sortWithinPartitions("topic", F.col("rank").desc())
 
 
 def topic_hourly_volume(log: DataFrame) -> DataFrame:
