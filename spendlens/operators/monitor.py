@@ -40,17 +40,28 @@ def topic_list(log: DataFrame) -> DataFrame:
 def topic_monitoring(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Counts for every topic in the catalog or the log, zero when empty.
 
-    partition_count comes from the catalog (null for topics it does not list).
+    partition_count comes from the catalog (null for topics it does not
+    list).  Catalog rows and per-partition counts are combined by one
+    aggregate on the topic rather than a join.
     """
-    counts = topic_message_counts(log).select("topic", "message_count", "offset_span")
-    known = catalog.select("topic", F.col("partitions").cast("int").alias("partition_count"))
-    return known.join(counts, "topic", "full_outer").select(
+    per_partition = partition_offsets(log).select(
         "topic",
-        "partition_count",
-        F.coalesce("message_count", F.lit(0)).cast("long").alias("message_count"),
-        F.coalesce("offset_span", F.lit(0)).cast("long").alias("offset_span"),
-        F.current_timestamp().alias("observed_at"),
+        F.lit(None).cast("int").alias("partitions"),
+        F.col("message_count").cast("long").alias("messages"),
+        (F.col("max_offset") - F.col("min_offset") + 1).cast("long").alias("span"),
     )
+    known = catalog.select(
+        "topic",
+        F.col("partitions").cast("int").alias("partitions"),
+        F.lit(None).cast("long").alias("messages"),
+        F.lit(None).cast("long").alias("span"),
+    )
+    combined = per_partition.unionByName(known).groupBy("topic").agg(
+        F.max("partitions").alias("partition_count"),
+        F.coalesce(F.sum("messages"), F.lit(0)).cast("long").alias("message_count"),
+        F.coalesce(F.sum("span"), F.lit(0)).cast("long").alias("offset_span"),
+    )
+    return combined.withColumn("observed_at", F.current_timestamp())
 
 
 def latest_messages(log: DataFrame, n: int = 50) -> DataFrame:
