@@ -36,21 +36,26 @@ def default_hot_share(spark) -> float:
 
 
 def hot_keys(facts: DataFrame, key: str, hot_share: float | None = None) -> list[tuple]:
-    """Keys of ``facts`` holding more than ``hot_share`` of its rows, each with
-    the number of salt buckets its rows should be spread over.
+    """Keys of ``facts`` holding more than ``hot_share`` of its rows with a
+    key, each with the number of salt buckets its rows should be spread over.
 
     Fewer than ``1 / hot_share`` keys can pass the threshold, so the returned
-    list has a proven size bound whatever the data.
+    list has a proven size bound whatever the data.  The facts are read once:
+    the per-key counts are cached while the total and the hot keys are taken
+    from them.
     """
     spark = facts.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot_share = hot_share or default_hot_share(spark)
-    total = facts.count()
-    if total == 0:
-        return []
-    threshold = total * hot_share
-    per_key = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = per_key.where(F.col("_rows") > F.lit(threshold)).limit(math.ceil(1 / hot_share)).collect()
+    per_key = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).persist()
+    try:
+        total = per_key.agg(F.sum("_rows")).first()[0] or 0
+        if total == 0:
+            return []
+        threshold = total * hot_share
+        hot = per_key.where(F.col("_rows") > F.lit(threshold)).limit(math.ceil(1 / hot_share)).collect()
+    finally:
+        per_key.unpersist()
     return [(r[key], max(2, math.ceil(r["_rows"] / total * parts))) for r in hot]
 
 

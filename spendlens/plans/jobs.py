@@ -297,7 +297,7 @@ def _snapshot(spark, path, empty: DataFrame) -> DataFrame:
 
 def _appended(spark, path, empty: DataFrame) -> DataFrame:
     try:
-        return spark.read.parquet(path)
+        return stream_jobs.read_appended(spark, path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return empty

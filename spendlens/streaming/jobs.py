@@ -62,20 +62,55 @@ def _measured_bytes(df: DataFrame) -> int:
     return int(total)
 
 
-def static_side(df: DataFrame, key: str = "customer_id", broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Prepare the fixed side of a stream-static join once per query.
+def prepare_static(df: DataFrame, key: str = "customer_id", broadcast_bytes: int | None = None) -> tuple[DataFrame, bool]:
+    """Prepare the fixed side of a stream-static join once per query; returns
+    the prepared side and whether it is broadcast.
 
     The side is hash-partitioned on the key and cached, so micro-batches
     never re-read or re-aggregate its source; measuring its size fills the
-    cache.  Within ``broadcast_bytes`` it is then broadcast to the stream's
-    tasks; beyond that each micro-batch shuffles only its own new rows to the
-    cached partitions.
+    cache.  Within ``broadcast_bytes`` (default ``BROADCAST_BYTES``) it is
+    broadcast to the stream's tasks; beyond that each micro-batch shuffles
+    only its own new rows to the cached partitions.
     """
+    limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cached = df.repartition(parts, key).persist()
-    if _measured_bytes(cached) <= broadcast_bytes:
-        return F.broadcast(cached)
-    return cached
+    if _measured_bytes(cached) <= limit:
+        return F.broadcast(cached), True
+    return cached, False
+
+
+def static_side(df: DataFrame, key: str = "customer_id", broadcast_bytes: int | None = None) -> DataFrame:
+    """The prepared fixed side of a stream-static join (see ``prepare_static``)."""
+    return prepare_static(df, key, broadcast_bytes)[0]
+
+
+def _start_joined_append(spark: SparkSession, job: StreamJob, name: str, build, broadcast: bool) -> StreamingQuery:
+    """Append the rows of a stream-static join to the result table.
+
+    With a broadcast static side the join runs in the streaming plan and the
+    file sink appends exactly once.  Otherwise each micro-batch is joined as
+    a batch job inside foreachBatch, where hot keys are salted and adaptive
+    execution can split skewed partitions (streaming plans get neither);
+    the rows go to one folder per batch id, rewritten if the batch replays.
+    """
+    if broadcast:
+        return start_append(build(job.stream(spark), False), job.result, job.checkpoint(), name, job.trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            build(kept, True).write.mode("overwrite").parquet(f"{job.result}/batch={batch_id}")
+        finally:
+            kept.unpersist()
+
+    return start_foreach(job.stream(spark), write, job.checkpoint(), name, job.trigger)
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """Rows appended by a streaming job, whichever sink wrote them."""
+    table = spark.read.parquet(path)
+    return table.drop("batch") if "batch" in table.columns else table
 
 
 def start_category_metrics(spark: SparkSession, job: StreamJob) -> StreamingQuery:
@@ -101,18 +136,30 @@ def start_monthly_segments(spark: SparkSession, job: StreamJob, customers: DataF
 
 
 def start_enriched(spark: SparkSession, job: StreamJob, customers: DataFrame) -> StreamingQuery:
-    df = reports.enriched_messages(job.stream(spark), static_side(customers))
-    return start_append(df, job.result, job.checkpoint(), "stream_enriched_transactions", job.trigger)
+    dim, broadcast = prepare_static(customers)
+
+    def build(log, salted):
+        return reports.enriched_messages(log, dim, salted)
+
+    return _start_joined_append(spark, job, "stream_enriched_transactions", build, broadcast)
 
 
 def start_high_value(spark: SparkSession, job: StreamJob, customers: DataFrame, threshold: float = 500) -> StreamingQuery:
-    df = reports.high_value_messages(job.stream(spark), static_side(customers), threshold)
-    return start_append(df, job.result, job.checkpoint(), "stream_high_value_transactions", job.trigger)
+    dim, broadcast = prepare_static(customers)
+
+    def build(log, salted):
+        return reports.high_value_messages(log, dim, threshold, salted)
+
+    return _start_joined_append(spark, job, "stream_high_value_transactions", build, broadcast)
 
 
 def start_orphans(spark: SparkSession, job: StreamJob, customers: DataFrame) -> StreamingQuery:
-    df = reports.orphan_messages(job.stream(spark), static_side(known_customer_ids(customers)))
-    return start_append(df, job.result, job.checkpoint(), "stream_orphan_transactions", job.trigger)
+    dim, broadcast = prepare_static(known_customer_ids(customers))
+
+    def build(log, salted):
+        return reports.orphan_messages(log, dim, salted)
+
+    return _start_joined_append(spark, job, "stream_orphan_transactions", build, broadcast)
 
 
 def start_ingest(spark: SparkSession, job: StreamJob) -> StreamingQuery:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import double_cents, strict_date, utc_date
-from spendlens.operators.joins import key_multiplicity
+from spendlens.operators.joins import key_multiplicity, skew_safe_join
 from spendlens.operators.messages import decoded_transactions
 
 _META = ["partition", "offset", "timestamp"]
@@ -98,30 +98,40 @@ ENRICHED_STREAM_COLUMNS = [
 ]
 
 
-def enriched_messages(log: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each message joined to every customer line of its id (row level)."""
+def _join(facts: DataFrame, dim: DataFrame, key: str, how: str, salted: bool) -> DataFrame:
+    # Salting needs actions of its own, so it is only for batch frames (a
+    # micro-batch inside foreachBatch), never for a streaming plan.
+    return skew_safe_join(facts, dim, key, how) if salted else facts.join(dim, key, how)
+
+
+def enriched_messages(log: DataFrame, customers: DataFrame, salted: bool = False) -> DataFrame:
+    """Each message joined to every customer line of its id (row level).
+
+    ``salted`` spreads hot customer ids over several tasks; it applies to a
+    batch frame such as one micro-batch.
+    """
     d = decoded_transactions(log, keep=["partition", "offset"]).where(F.col(KEY).isNotNull())
     dim = customers.where(F.col(KEY).isNotNull()).select(KEY, "name", "age", "email", "state", "age_band")
-    return d.join(dim, KEY, "inner").select(*ENRICHED_STREAM_COLUMNS)
+    return _join(d, dim, KEY, "inner", salted).select(*ENRICHED_STREAM_COLUMNS)
 
 
-def high_value_messages(log: DataFrame, customers: DataFrame, threshold: float = 500) -> DataFrame:
+def high_value_messages(log: DataFrame, customers: DataFrame, threshold: float = 500, salted: bool = False) -> DataFrame:
     """Joined messages whose amount is strictly above ``threshold``."""
     d = decoded_transactions(log, keep=["partition", "offset"])
     d = d.where(F.col(KEY).isNotNull() & (F.col("amount") > F.lit(threshold)) & ~F.isnan("amount"))
     dim = customers.where(F.col(KEY).isNotNull()).select(KEY, "name", "state")
-    return d.join(dim, KEY, "inner").select(
+    return _join(d, dim, KEY, "inner", salted).select(
         "partition", "offset", "transaction_id", KEY, "name", "state", "amount", "date", "category", "city"
     )
 
 
-def orphan_messages(log: DataFrame, known_ids: DataFrame) -> DataFrame:
+def orphan_messages(log: DataFrame, known_ids: DataFrame, salted: bool = False) -> DataFrame:
     """Decoded messages (JSON objects only) whose customer id is null, empty
     or unknown.  ``known_ids`` holds the distinct customer ids."""
     d = decoded_transactions(log, keep=["partition", "offset"], with_object_flag=True).where("is_object")
     d = d.withColumn("_match", F.nullif(F.col(KEY), F.lit("")))
     known = known_ids.select(F.col(KEY).alias("_match"))
-    return d.join(known, "_match", "left_anti").select("partition", "offset", "transaction_id", KEY, "amount")
+    return _join(d, known, "_match", "left_anti", salted).select("partition", "offset", "transaction_id", KEY, "amount")
 
 
 def decoded_with_position(log: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import io
 import subprocess
 import sys
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from spendlens.operators.joins import hot_keys
@@ -40,17 +42,33 @@ def test_static_side_is_broadcast_only_within_its_limit(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
-def test_stream_join_with_partitioned_static_side_equals_batch(spark, tmp_path, monkeypatch):
+JOINED_STREAMS = {
+    "enriched": (sj.start_enriched, lambda log, c: sr.enriched_messages(log, c)),
+    "high_value": (sj.start_high_value, lambda log, c: sr.high_value_messages(log, c)),
+    "orphans": (
+        sj.start_orphans,
+        lambda log, c: sr.orphan_messages(log, c.where("customer_id IS NOT NULL").select("customer_id").distinct()),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOINED_STREAMS))
+def test_stream_join_with_partitioned_static_side_equals_batch(spark, tmp_path, monkeypatch, name):
+    start, batch_fn = JOINED_STREAMS[name]
     cust = typed_customers(fixtures.customers(spark))
-    monkeypatch.setattr(sj.static_side, "__defaults__", ("customer_id", 0))
+    monkeypatch.setattr(sj, "BROADCAST_BYTES", 0)
     log_dir = str(tmp_path / "log")
-    _write_chunks(spark, log_dir, _messages(spark, 3))
+    chunks = _messages(spark, 4)
+    _write_chunks(spark, log_dir, chunks[:3])
     job = sj.StreamJob(TopicLog(path=log_dir), str(tmp_path / "job"), max_files_per_trigger=1)
-    await_all([sj.start_enriched(spark, job, cust)], 300)
-    expected = sr.enriched_messages(spark.read.schema(ENVELOPE).parquet(log_dir), cust)
-    got = spark.read.parquet(job.result).select(*expected.columns)
-    assert got.count() > 0
-    assert normalised_rows(got.collect()) == normalised_rows(expected.collect())
+    for more in (False, True):
+        if more:
+            _write_chunks(spark, log_dir, chunks[3:])
+        await_all([start(spark, job, cust)], 300)
+        expected = batch_fn(spark.read.schema(ENVELOPE).parquet(log_dir), cust)
+        got = sj.read_appended(spark, job.result).select(*expected.columns)
+        assert got.count() > 0
+        assert normalised_rows(got.collect()) == normalised_rows(expected.collect())
 
 
 def test_hot_keys_have_a_proven_bound(spark):
