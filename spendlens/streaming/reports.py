@@ -58,13 +58,19 @@ def customer_lines(customers: DataFrame, *attrs: str) -> DataFrame:
 def top_customers(log: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     """Running top ``k`` customers by spend over messages joined to customers.
 
-    ``lines`` is ``customer_lines(customers, "name", "state")``.
+    ``lines`` is ``customer_lines(customers, "name", "state")``.  Spend is
+    aggregated per customer id first (combined on the map side, so a hot
+    customer is a few rows before the state shuffle) and the per-customer
+    totals are then joined to the customer lines: a message meeting m lines
+    of one (id, name, state) counts m times, as in the row-level join.
     """
-    d = with_cents(decoded_transactions(log)).where(F.col(KEY).isNotNull()).select(KEY, "cents")
-    joined = d.join(lines, KEY, "inner")
-    agg = joined.groupBy(KEY, "name", "state").agg(F.sum(F.col("cents") * F.col("_lines")).cast("double").alias("total_amount"))
+    d = with_cents(decoded_transactions(log)).where(F.col(KEY).isNotNull())
+    per_customer = d.groupBy(KEY).agg(F.sum("cents").alias("_cents"))
+    joined = per_customer.join(lines, KEY, "inner").select(
+        KEY, "name", "state", (F.col("_cents") * F.col("_lines")).cast("double").alias("total_amount")
+    )
     order = [F.col("total_amount").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in (KEY, "name", "state")]
-    return agg.orderBy(*order).limit(k)
+    return joined.orderBy(*order).limit(k)
 
 
 def monthly_segments(log: DataFrame, lines: DataFrame) -> DataFrame:
