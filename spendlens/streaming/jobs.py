@@ -130,9 +130,34 @@ def start_top_customers(spark: SparkSession, job: StreamJob, customers: DataFram
 
 
 def start_monthly_segments(spark: SparkSession, job: StreamJob, customers: DataFrame) -> StreamingQuery:
-    lines = static_side(reports.customer_lines(customers, "state", "age_band"))
-    df = reports.monthly_segments(job.stream(spark), lines)
-    return start_snapshot(df, job.result, job.checkpoint(), "stream_monthly_segments", job.trigger)
+    """Running monthly segments over messages joined to customers.
+
+    With a broadcast customer side the report is a complete-mode streaming
+    aggregate.  Otherwise each micro-batch is aggregated as a batch job per
+    (customer, month) before its join, so no customer id is a hot key, and
+    its segment totals, which are additive, are added in exact cents to the
+    previous version of a small totals table.
+    """
+    lines, broadcast = prepare_static(reports.customer_lines(customers, "state", "age_band"))
+    if broadcast:
+        df = reports.monthly_segments(job.stream(spark), lines)
+        return start_snapshot(df, job.result, job.checkpoint(), "stream_monthly_segments", job.trigger)
+    keys = ["year", "month", "state", "age_band"]
+    totals_path = f"{job.folder}/totals"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        segments = reports.monthly_segments_aggregated_first(batch, lines)
+        previous = read_version(spark, totals_path, batch_id - 1)
+        pool = segments if previous is None else previous.unionByName(segments)
+        totals = pool.groupBy(*keys).agg(
+            F.sum("transaction_count").cast("long").alias("transaction_count"),
+            F.sum("cents").cast("decimal(38,2)").alias("cents"),
+        )
+        write_snapshot(totals, totals_path, batch_id)
+        current = read_version(spark, totals_path, batch_id)
+        write_snapshot(current.select(*keys, "transaction_count", F.col("cents").cast("double").alias("total_amount")), job.result, batch_id)
+
+    return start_foreach(job.stream(spark), merge, job.checkpoint(), "stream_monthly_segments", job.trigger)
 
 
 def start_enriched(spark: SparkSession, job: StreamJob, customers: DataFrame) -> StreamingQuery:

@@ -87,6 +87,22 @@ def monthly_segments(log: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def monthly_segments_aggregated_first(log: DataFrame, lines: DataFrame) -> DataFrame:
+    """Monthly segment counts and exact cents of a batch of messages, summed
+    per (customer, month) before joining the customer lines; for batch frames
+    (one micro-batch)."""
+    d = with_cents(decoded_transactions(log)).where(F.col(KEY).isNotNull())
+    day = strict_date("date")
+    partial = d.groupBy(KEY, F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("cents").alias("_cents")
+    )
+    joined = partial.join(lines, KEY, "inner")
+    return joined.groupBy("year", "month", "state", "age_band").agg(
+        F.sum(F.col("_n") * F.col("_lines")).cast("long").alias("transaction_count"),
+        F.sum(F.col("_cents") * F.col("_lines")).cast("decimal(38,2)").alias("cents"),
+    )
+
+
 ENRICHED_STREAM_COLUMNS = [
     "partition",
     "offset",

@@ -106,3 +106,21 @@ def test_command_line_streams_the_running_reports(tmp_path, data_root):
     assert done.returncode == 0, done.stderr[-2000:]
     assert "stream_top_customers" in done.stdout
     assert sorted(p.name for p in out.iterdir()) == ["stream_category_metrics", "stream_city_spend", "stream_top_customers"]
+
+
+def test_monthly_segments_with_partitioned_static_side_equals_batch(spark, tmp_path, monkeypatch):
+    from spendlens.sources.storage import read_snapshot
+
+    cust = typed_customers(fixtures.customers(spark))
+    monkeypatch.setattr(sj, "BROADCAST_BYTES", 0)
+    log_dir = str(tmp_path / "log")
+    chunks = _messages(spark, 4)
+    _write_chunks(spark, log_dir, chunks[:3])
+    job = sj.StreamJob(TopicLog(path=log_dir), str(tmp_path / "job"), max_files_per_trigger=1)
+    for more in (False, True):
+        if more:
+            _write_chunks(spark, log_dir, chunks[3:])
+        await_all([sj.start_monthly_segments(spark, job, cust)], 300)
+        expected = sr.monthly_segments(spark.read.schema(ENVELOPE).parquet(log_dir), sr.customer_lines(cust, "state", "age_band"))
+        got = read_snapshot(spark, job.result).select(*expected.columns)
+        assert normalised_rows(got.collect()) == normalised_rows(expected.collect())
