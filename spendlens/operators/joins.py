@@ -70,7 +70,8 @@ def skew_safe_join(
 
     ``how`` is inner, left, left_semi or left_anti (facts on the left).  The
     result equals ``facts.join(dim, key, how)``.  ``hot_share`` defaults to
-    ``default_hot_share``.
+    ``default_hot_share``.  Finding the hot keys runs one aggregate job over
+    the join key when this function is called; the join itself stays lazy.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
