@@ -71,8 +71,8 @@ def prepare_static(df: DataFrame, key: str = "customer_id", broadcast_bytes: int
     cache.  Within ``broadcast_bytes`` (default ``BROADCAST_BYTES``) it is
     broadcast to the stream's tasks; beyond that each micro-batch shuffles
     only its own new rows to the cached partitions.  The cache lives as long
-    as the session (queries started again on the same side reuse it); call
-    ``unpersist`` on the returned frame to release it earlier.
+    as the session (queries started again on the same side reuse it);
+    ``spark.catalog.clearCache()`` releases it.
     """
     limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
