@@ -30,7 +30,12 @@ def category_metrics(log: DataFrame) -> DataFrame:
 
     Broken bodies decode to a null category and count there.
     """
-    d = with_cents(decoded_transactions(log))
+    return category_metrics_decoded(decoded_transactions(log))
+
+
+def category_metrics_decoded(decoded: DataFrame) -> DataFrame:
+    """``category_metrics`` over already decoded transaction messages."""
+    d = with_cents(decoded)
     agg = d.groupBy("category").agg(
         F.count(F.lit(1)).alias("transaction_count"), F.count("cents").alias("_n"), F.sum("cents").alias("_cents")
     )
@@ -44,7 +49,12 @@ def category_metrics(log: DataFrame) -> DataFrame:
 
 def city_spend(log: DataFrame) -> DataFrame:
     """Running total spend per city, largest first; not joined."""
-    d = with_cents(decoded_transactions(log))
+    return city_spend_decoded(decoded_transactions(log))
+
+
+def city_spend_decoded(decoded: DataFrame) -> DataFrame:
+    """``city_spend`` over already decoded transaction messages."""
+    d = with_cents(decoded)
     agg = d.groupBy("city").agg(F.sum("cents").cast("double").alias("total_amount"))
     return agg.orderBy(F.col("total_amount").desc_nulls_last(), F.col("city").asc_nulls_last())
 
@@ -64,7 +74,12 @@ def top_customers(log: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     totals are then joined to the customer lines: a message meeting m lines
     of one (id, name, state) counts m times, as in the row-level join.
     """
-    d = with_cents(decoded_transactions(log)).where(F.col(KEY).isNotNull())
+    return top_customers_decoded(decoded_transactions(log), lines, k)
+
+
+def top_customers_decoded(decoded: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
+    """``top_customers`` over already decoded transaction messages."""
+    d = with_cents(decoded).where(F.col(KEY).isNotNull())
     per_customer = d.groupBy(KEY).agg(F.sum("cents").alias("_cents"))
     joined = per_customer.join(lines, KEY, "inner").select(
         KEY, "name", "state", (F.col("_cents") * F.col("_lines")).cast("double").alias("total_amount")

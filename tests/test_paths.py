@@ -105,7 +105,12 @@ def test_command_line_streams_the_running_reports(tmp_path, data_root):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert "stream_top_customers" in done.stdout
-    assert sorted(p.name for p in out.iterdir()) == ["stream_category_metrics", "stream_city_spend", "stream_top_customers"]
+    assert sorted(p.name for p in out.iterdir()) == [
+        "decoded_messages",
+        "stream_category_metrics",
+        "stream_city_spend",
+        "stream_top_customers",
+    ]
 
 
 def test_monthly_segments_with_partitioned_static_side_equals_batch(spark, tmp_path, monkeypatch):

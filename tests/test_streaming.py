@@ -284,3 +284,26 @@ def test_dedup_deltas_are_not_applied_twice_after_a_crash(spark, tmp_path, monke
     batch_log = spark.read.schema(ENVELOPE).parquet(log_dir)
     expected = sj.dedup_metrics(messages.dedup_transaction_messages(batch_log))
     assert normalised_rows(read_snapshot(spark, job.result).collect()) == normalised_rows(expected.collect())
+
+
+def test_streaming_entry_job_decodes_once_and_equals_batch(spark, tmp_path):
+    from spendlens.plans import replay
+
+    cust = typed_customers(fixtures.customers(spark))
+    chunks = _messages(spark, 4)
+    log_dir = str(tmp_path / "log")
+    _write_chunks(spark, log_dir, chunks[:3])
+    folder = str(tmp_path / "reports")
+    for more in (False, True):
+        if more:
+            _write_chunks(spark, log_dir, chunks[3:])
+        results = replay.run_streaming_reports(spark, TopicLog(path=log_dir), cust, folder, timeout_s=300, max_files_per_trigger=1)
+        log = spark.read.schema(ENVELOPE).parquet(log_dir)
+        expected = {
+            "stream_category_metrics": sr.category_metrics(log),
+            "stream_city_spend": sr.city_spend(log),
+            "stream_top_customers": sr.top_customers(log, sr.customer_lines(cust, "name", "state")),
+        }
+        for name, exp in expected.items():
+            got = read_snapshot(spark, results[name]).select(*exp.columns)
+            assert normalised_rows(got.collect()) == normalised_rows(exp.collect()), name
