@@ -117,3 +117,13 @@ def test_streamed_publish_appends_each_message_once(spark, tmp_path):
     q = log.publish_stream(messages.transaction_messages(lines, keyed=False), str(tmp_path / "cp"), "publish_test", AVAILABLE_NOW)
     await_all([q], 120)
     assert log.read(spark).count() == 16
+
+
+def test_csv_read_without_multi_line_matches_for_single_line_fields(spark, tmp_path):
+    # Made-up lines with no line breaks inside fields.
+    lines = [(str(i), "7", "2024-01-01", f"{i}.50", 'say "hi", ok', " São ") for i in range(50)]
+    df = fixtures.transactions(spark, lines + [("x", None, "", None, "", "a,b")])
+    path = str(tmp_path / "csv")
+    write_csv_export(df.repartition(3), path)
+    back = read_csv_export(spark, path, multi_line=False)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
