@@ -61,7 +61,9 @@ _POWERS = _Powers()
 class Words:
     """Words of some texts in order: ``hashes[bounds[i]:bounds[i + 1]]`` are those of text i.
 
-    ``starts`` and ``ends`` are the words' byte positions in ``data``.
+    ``data`` holds the texts' bytes and ``offsets`` where they begin; ``starts``
+    and ``ends`` are the words' positions there, and ``sums`` the running sums
+    that hashes are read from.
     """
 
     hashes: np.ndarray
@@ -69,6 +71,13 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray
+    sums: np.ndarray
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the words' first ``size`` bytes; of the whole word where it is shorter."""
+        ends = np.minimum(self.starts + size, self.ends)
+        return _hashes(self.sums, self.starts, ends)
 
     def text(self, k: int) -> bytes:
         """Word k as lower-cased UTF-8."""
@@ -108,11 +117,15 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     before = np.concatenate(([False], inside[:n]))
     starts = np.flatnonzero(inside & (~before | new_text))
     ends = np.flatnonzero(before & (~inside | new_text))
-    up, down = _POWERS(n + 1)
+    up, _ = _POWERS(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(_hashes(sums, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets, sums)
+
+
+def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    _, down = _POWERS(len(sums))
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
