@@ -77,11 +77,14 @@ class Words:
     def prefixes(self, size: int) -> np.ndarray:
         """Hashes of the words' first ``size`` bytes; of the whole word where it is shorter."""
         ends = np.minimum(self.starts + size, self.ends)
-        return _hashes(self.sums, self.starts, ends)
+        return span_hashes(self.sums, self.starts, ends)
 
-    def text(self, k: int) -> bytes:
-        """Word k as lower-cased UTF-8."""
-        return _LOWER[self.data[self.starts[k] : self.ends[k]]].tobytes()
+    def texts(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen words, lower-cased."""
+        starts, sizes = self.starts[chosen], (self.ends - self.starts)[chosen]
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        data = _LOWER[self.data[np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])]]
+        return pa.LargeStringArray.from_buffers(len(chosen), pa.py_buffer(bounds), pa.py_buffer(data))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,13 +120,20 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     before = np.concatenate(([False], inside[:n]))
     starts = np.flatnonzero(inside & (~before | new_text))
     ends = np.flatnonzero(before & (~inside | new_text))
-    up, _ = _POWERS(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[:n], out=sums[1:])
-    return Words(_hashes(sums, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets, sums)
+    sums = running_sums(data)
+    return Words(span_hashes(sums, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets, sums)
 
 
-def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hashes`` reads the hash of any span of ``data``."""
+    up, _ = _POWERS(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from ``starts`` to ``ends``, equal for equal bytes wherever they lie."""
     _, down = _POWERS(len(sums))
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
