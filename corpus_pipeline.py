@@ -16,9 +16,9 @@ from spendlens.llm.tables import RunTables
 from spendlens.sources.tables import read_table
 
 
-def _only(docs: DataFrame, verdicts: DataFrame, keep) -> DataFrame:
-    """The rows of ``docs`` whose verdict says so."""
-    return docs.join(verdicts.where(keep).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that were not rejected; those without an id stay."""
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,12 +29,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules for texts and hosts."""
-    return _only(docs, host_rules.judge(docs), "kept")
+    return _without(docs, host_rules.judge(docs).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _only(docs, near_text.near_duplicates(docs), "kept")
+    return _without(docs, near_text.near_duplicates(docs).where("not kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
