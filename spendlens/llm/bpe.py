@@ -30,6 +30,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+" + rf"| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 )
 _NEVER = float("inf")
+#: Token pairs that are remembered at most.
+MOST_PAIRS = 500_000
 
 
 class Vocabulary:
@@ -42,7 +44,7 @@ class Vocabulary:
             self.tokens[rank] = token
         self.longest = max(map(len, ranks), default=0)
         self._parts: dict[int, tuple[int, int] | None] = {}
-        self._follows: dict[tuple[int, int], bool] = {}
+        self.known: dict[tuple[int, int], bool] = {}
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Vocabulary:
@@ -72,10 +74,11 @@ class Vocabulary:
         the left side and the first of the right side can merge before either
         is merged into its own side.
         """
-        known = self._follows.get((left, right))
-        if known is None:
-            known = self._follows[left, right] = not self._merge_across(left, right)
-        return known
+        if (left, right) not in self.known:
+            if len(self.known) >= MOST_PAIRS:
+                self.known.clear()
+            self.known[left, right] = not self._merge_across(left, right)
+        return self.known[left, right]
 
     def _merge_across(self, left: int, right: int) -> bool:
         if len(self.tokens[right]) > 1 and self.parts(right) is None:
@@ -113,13 +116,14 @@ class PrefixTable:
         self.append(data)
 
     def _last_token(self, data: bytes, last: list[int], end: int) -> int:
-        ranks, follows = self.vocabulary.ranks, self.vocabulary.follows
-        for start in range(max(0, end - self.vocabulary.longest), end):
+        ranks, known, follows = self.vocabulary.ranks, self.vocabulary.known, self.vocabulary.follows
+        for start in range(end - 1, max(0, end - self.vocabulary.longest) - 1, -1):
             token = ranks.get(data[start:end])
             if token is None:
                 continue
             if start:
-                if follows(last[start - 1], token):
+                pair = last[start - 1], token
+                if known[pair] if pair in known else follows(*pair):
                     return token
             elif end == 1 or self.vocabulary.parts(token) is not None:
                 return token
@@ -160,17 +164,22 @@ class PrefixTable:
 class TextCache(dict):
     """Maps a string to its packed token ids, encoding it when it is new.
 
-    Cleared when ``most`` strings are in it, which bounds its memory.
+    When ``most`` strings are in it they become the previous generation, from
+    which those that occur again are taken back, so memory is bounded and
+    frequent strings stay.
     """
 
-    def __init__(self, encode, most: int = 1_000_000) -> None:
-        self.encode, self.most = encode, most
+    def __init__(self, encode, most: int = 250_000) -> None:
+        self.encode, self.most, self.previous = encode, most, {}
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self.encode(text)
+        ids = self.previous.get(text)
+        if ids is None:
+            ids = self.encode(text)
         if len(text) < 100:
+            if len(self) >= self.most:
+                self.previous = dict(self)
+                self.clear()
             self[text] = ids
         return ids
 
@@ -198,8 +207,8 @@ class TextEncoder:
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> None:
         self.vocabulary, self._split = vocabulary, regex.compile(pattern).findall
-        self._pieces = TextCache(lambda piece: np.array(vocabulary.encode(piece.encode()), "<u4").tobytes(), 100_000)
-        self._first = TextCache(self._whole, 10_000)
+        self._pieces = TextCache(lambda piece: np.array(vocabulary.encode(piece.encode()), "<u4").tobytes(), 10_000)
+        self._first = TextCache(self._whole, 5_000)
         self._later = TextCache(lambda word: self._whole(" " + word))
 
     def _whole(self, text: str) -> bytes:

@@ -112,7 +112,7 @@ class JsonEncoder:
     def __init__(self, data: bytes) -> None:
         self._tokenizer = Tokenizer.from_str(data.decode())
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._first, self._later = TextCache(self._ids, 10_000), TextCache(lambda word: self._ids(" " + word))
+        self._first, self._later = TextCache(self._ids, 5_000), TextCache(lambda word: self._ids(" " + word))
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
