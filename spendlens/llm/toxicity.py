@@ -24,7 +24,7 @@ from spendlens.llm import words
 from spendlens.llm.labelled import labelled_sample
 
 #: Labelled documents that the model is fitted on at most.
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 5_000
 #: Lengths in bytes of the word beginnings that are features.
 PREFIXES = (4, 5, 6, 7, 8)
 #: Severity grades: none, then by how many marked words a toxic document has.
@@ -77,11 +77,12 @@ def marked_features(
     """
     least = max(least, int(share * toxic.sum()))
     bad = np.concatenate([s for s, t in zip(sets, toxic) if t] or [np.zeros(0, np.uint64)])
-    good = np.concatenate([s for s, t in zip(sets, toxic) if not t] or [np.zeros(0, np.uint64)])
     features, in_bad = np.unique(bad, return_counts=True)
     features, in_bad = features[in_bad >= least], in_bad[in_bad >= least]
-    good = np.sort(good)
-    in_good = np.searchsorted(good, features, "right") - np.searchsorted(good, features, "left")
+    in_good = np.zeros(len(features), int)
+    for found in (s for s, t in zip(sets, toxic) if not t):
+        at = np.minimum(np.searchsorted(found, features), max(0, len(found) - 1))
+        in_good += found[at] == features if len(found) else 0
     share_bad, share_good = in_bad / max(1, toxic.sum()), (in_good + 0.5) / max(1, (~toxic).sum())
     return features[share_bad >= odds * share_good]
 
