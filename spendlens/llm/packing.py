@@ -88,10 +88,11 @@ def pack_rest(counts: np.ndarray, capacity: int) -> Counter[Pattern]:
 def plan(counts: np.ndarray, capacity: int, rounds: int = 200, rate: float = 0.1) -> Counter[Pattern]:
     """How often to use which pattern, so that all ``counts`` pieces are packed.
 
-    ``counts[n]`` is the number of pieces of length n. A piece's price is its
-    share of a sequence, times a weight that falls as its length is served.
+    ``counts[n]`` is the number of pieces of length n. A piece's price grows
+    somewhat faster than its length, as short pieces fill gaps later on, times
+    a weight that falls as its length is served.
     """
-    shares = np.arange(capacity + 1) / capacity
+    shares = (np.arange(capacity + 1) / capacity) ** 1.3
     weights, left = np.ones(capacity + 1), counts.copy()
     used: Counter[Pattern] = Counter()
     for _ in range(rounds):
