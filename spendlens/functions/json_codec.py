@@ -30,7 +30,19 @@ def body_text(value: Column | str) -> Column:
 
 # Options of every decoder.  Stating them also keeps the optimizer from
 # splitting one decode into a separate parse per extracted field.
-DECODE_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+DECODE_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
+
+def _only_document(text: Column, schema: T.DataType) -> Column:
+    """The one JSON object that ``text`` holds, or null.
+
+    The parser stops after the first value of a text. Read as the inside of an
+    array, a text with anything after its object is broken or has more than
+    one element.
+    """
+    text = F.when(F.is_valid_utf8(text), text)
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), DECODE_OPTIONS)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def decode_fields(text: Column | str, schema: T.StructType) -> Column:
@@ -38,7 +50,7 @@ def decode_fields(text: Column | str, schema: T.StructType) -> Column:
 
     The body is parsed once per message however many fields are taken.
     """
-    return F.from_json(_col(text), schema, DECODE_OPTIONS)
+    return _only_document(_col(text), schema)
 
 
 def as_object(text: Column | str) -> Column:
@@ -47,7 +59,7 @@ def as_object(text: Column | str) -> Column:
     Null when the body is not a JSON object.  Bare NaN and Infinity are
     accepted as numbers.
     """
-    return F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()), DECODE_OPTIONS)
+    return _only_document(_col(text), T.MapType(T.StringType(), T.StringType()))
 
 
 def is_object(text: Column | str) -> Column:

@@ -83,8 +83,10 @@ def high_value_transactions(tx: DataFrame, customers: DataFrame, threshold: floa
 def orphan_transactions(tx: DataFrame, customers: DataFrame, hot_share: float | None = None) -> DataFrame:
     """Transaction lines whose customer id is null or matches no customer line."""
     facts = tx.select("transaction_id", "customer_id", "amount")
-    orphans = skew_safe_join(facts, known_customer_ids(customers), "customer_id", "left_anti", hot_share)
-    return orphans.select("transaction_id", "customer_id", "amount")
+    # A null id is an orphan by definition; joining such lines would bring them into one task.
+    named = facts.where(F.col("customer_id").isNotNull())
+    orphans = skew_safe_join(named, known_customer_ids(customers), "customer_id", "left_anti", hot_share)
+    return orphans.select(facts.columns).unionByName(facts.where(F.col("customer_id").isNull()))
 
 
 def register_view(enriched: DataFrame, name: str = VIEW_NAME) -> DataFrame:

@@ -16,7 +16,6 @@ from spendlens.functions.json_codec import (
     document_key,
     document_without_key,
     encode_json,
-    is_object,
 )
 from spendlens.functions.parsing import amount_value, blank_to_null, fold_text, parse_age, strict_date, utc_date
 from spendlens.schemas import (
@@ -29,6 +28,7 @@ from spendlens.schemas import (
 )
 
 _META = ["partition", "offset", "timestamp"]
+_AMOUNT = next(source for source, name in TRANSACTION_NAMES.items() if name == "amount")
 
 
 def on_topic(log: DataFrame, topic: str) -> DataFrame:
@@ -46,9 +46,13 @@ def decoded_transactions(log: DataFrame, keep: list[str] | None = None, with_obj
     text = body_text("value")
     fields = decode_fields(text, TRANSACTION_MESSAGE)
     cols = [F.col(c) for c in (keep or [])]
-    cols += [fields[src].alias(dst) for src, dst in TRANSACTION_NAMES.items()]
+    cols += [fields[src].alias(dst) for src, dst in TRANSACTION_NAMES.items() if dst != "amount"]
+    # The parser reads a quoted "NaN" or "Infinity" as a number too.
+    amount = fields[_AMOUNT]
+    quoted = (F.isnan(amount) | (F.abs(amount) == float("inf"))) & text.rlike(rf'"{_AMOUNT}"\s*:\s*"')
+    cols.insert(len(keep or []) + 2, F.when(~F.coalesce(quoted, F.lit(False)), amount).alias("amount"))
     if with_object_flag:
-        cols.append(is_object(text).alias("is_object"))
+        cols.append(fields.isNotNull().alias("is_object"))
     return on_topic(log, TRANSACTION_TOPIC).select(*cols)
 
 
@@ -59,7 +63,7 @@ def decoded_customers(log: DataFrame, keep: list[str] | None = None, with_object
     cols = [F.col(c) for c in (keep or [])]
     cols += [fields[src].alias(dst) for src, dst in CUSTOMER_NAMES.items()]
     if with_object_flag:
-        cols.append(is_object(text).alias("is_object"))
+        cols.append(fields.isNotNull().alias("is_object"))
     return on_topic(log, CUSTOMER_TOPIC).select(*cols)
 
 

@@ -35,9 +35,6 @@ LOG = "message_log"
 REQUESTS = "publish_requests"
 CATALOG = "topic_catalog"
 
-# Longest wait for a streaming job to drain what is available.
-STREAM_TIMEOUT_S = 1800.0
-
 
 def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer export typed, with age bands: the customer side of joins."""
@@ -306,13 +303,13 @@ def _appended(spark, path, empty: DataFrame) -> DataFrame:
 
 def stream_category_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "stream_category_metrics")
-    await_all([stream_jobs.start_category_metrics(spark, job)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_category_metrics(spark, job)])
     return _snapshot(spark, job.result, stream_reports.category_metrics(_empty_log(spark)))
 
 
 def stream_city_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "stream_city_spend")
-    await_all([stream_jobs.start_city_spend(spark, job)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_city_spend(spark, job)])
     snap = _snapshot(spark, job.result, stream_reports.city_spend(_empty_log(spark)))
     return snap.orderBy(F.col("total_amount").desc_nulls_last(), F.col("city").asc_nulls_last())
 
@@ -320,7 +317,7 @@ def stream_city_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_top_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     job = _stream_job(spark, tables_dir, "stream_top_customers")
     customers = _customers(spark, tables_dir)
-    await_all([stream_jobs.start_top_customers(spark, job, customers, k)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_top_customers(spark, job, customers, k)])
     empty = stream_reports.top_customers(_empty_log(spark), stream_reports.customer_lines(customers, "name", "state"), k)
     snap = _snapshot(spark, job.result, empty)
     order = [F.col("total_amount").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in ("customer_id", "name", "state")]
@@ -330,7 +327,7 @@ def stream_top_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 def stream_monthly_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "stream_monthly_segments")
     customers = _customers(spark, tables_dir)
-    await_all([stream_jobs.start_monthly_segments(spark, job, customers)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_monthly_segments(spark, job, customers)])
     empty = stream_reports.monthly_segments(_empty_log(spark), stream_reports.customer_lines(customers, "state", "age_band"))
     return _snapshot(spark, job.result, empty)
 
@@ -338,58 +335,58 @@ def stream_monthly_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_enriched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "stream_enriched_transactions")
     customers = _customers(spark, tables_dir)
-    await_all([stream_jobs.start_enriched(spark, job, customers)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_enriched(spark, job, customers)])
     return _appended(spark, job.result, stream_reports.enriched_messages(_empty_log(spark), customers))
 
 
 def stream_high_value_transactions(spark: SparkSession, tables_dir: str, threshold: float = 500) -> DataFrame:
     job = _stream_job(spark, tables_dir, "stream_high_value_transactions", str(threshold))
     customers = _customers(spark, tables_dir)
-    await_all([stream_jobs.start_high_value(spark, job, customers, threshold)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_high_value(spark, job, customers, threshold)])
     return _appended(spark, job.result, stream_reports.high_value_messages(_empty_log(spark), customers, threshold))
 
 
 def stream_orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "stream_orphan_transactions")
     customers = _customers(spark, tables_dir)
-    await_all([stream_jobs.start_orphans(spark, job, customers)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_orphans(spark, job, customers)])
     empty = stream_reports.orphan_messages(_empty_log(spark), reports.known_customer_ids(customers))
     return _appended(spark, job.result, empty)
 
 
 def ingest_transaction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "ingest_transaction_stream")
-    await_all([stream_jobs.start_ingest(spark, job)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_ingest(spark, job)])
     return _appended(spark, job.result, stream_reports.decoded_with_position(_empty_log(spark)))
 
 
 def stream_topic_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "stream_topic_message_counts")
-    await_all([stream_jobs.start_topic_counts(spark, job)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_topic_counts(spark, job)])
     return _snapshot(spark, job.result, monitor.partition_offsets(_empty_log(spark)))
 
 
 def topic_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "topic_hourly_volume")
-    await_all([stream_jobs.start_hourly_volume(spark, job)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_hourly_volume(spark, job)])
     return _snapshot(spark, job.result, stream_reports.hourly_volume(_empty_log(spark)))
 
 
 def daily_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "daily_category_spend")
-    await_all([stream_jobs.start_daily_spend(spark, job)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_daily_spend(spark, job)])
     return _snapshot(spark, job.result, stream_reports.daily_category_spend(_empty_log(spark)))
 
 
 def watermarked_daily_spend(spark: SparkSession, tables_dir: str, lateness: str = "31 days") -> DataFrame:
     job = _stream_job(spark, tables_dir, "watermarked_daily_spend", lateness)
-    await_all([stream_jobs.start_watermarked_daily_spend(spark, job, lateness)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_watermarked_daily_spend(spark, job, lateness)])
     return _appended(spark, job.result, stream_reports.watermarked_daily_spend(_empty_log(spark), lateness))
 
 
 def customer_topic_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "customer_topic_upsert")
-    await_all([stream_jobs.start_customer_upsert(spark, job)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_customer_upsert(spark, job)])
     snap = stream_jobs.customer_table(spark, job)
     if snap is None:
         empty = messages.decoded_customers(_empty_log(spark), keep=["partition", "offset", "timestamp"])
@@ -408,14 +405,14 @@ def dedup_category_metrics_stream(spark: SparkSession, tables_dir: str) -> DataF
     """The streaming form: the earliest copy per transaction id is kept in the
     state store and only metric changes are applied per micro-batch."""
     job = _stream_job(spark, tables_dir, "dedup_category_metrics")
-    await_all([stream_jobs.start_dedup_category_metrics(spark, job)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_dedup_category_metrics(spark, job)])
     empty = stream_jobs.dedup_metrics(messages.dedup_transaction_messages(_empty_log(spark)))
     return _snapshot(spark, job.result, empty)
 
 
 def approx_top_customers_stream(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     job = _stream_job(spark, tables_dir, "approx_top_customers_stream")
-    await_all([stream_jobs.start_approx_top_customers(spark, job, k)], STREAM_TIMEOUT_S)
+    await_all([stream_jobs.start_approx_top_customers(spark, job, k)])
     snap = read_snapshot(spark, job.result)
     if snap is None:
         return spark.createDataFrame([], "customer_id string, estimated_total double")
@@ -426,7 +423,7 @@ def streaming_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the three running reports on the transaction topic together;
     return each report's name and the rows of its latest result."""
     folder = job_location(spark, "streaming_reports", tables_dir)
-    results = replay.run_streaming_reports(spark, TopicLog.table(tables_dir, LOG), _customers(spark, tables_dir), folder, timeout_s=STREAM_TIMEOUT_S)
+    results = replay.run_streaming_reports(spark, TopicLog.table(tables_dir, LOG), _customers(spark, tables_dir), folder)
     return replay.report_status(spark, results)
 
 
@@ -435,7 +432,7 @@ def replay_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports over it; return each report's name and result size."""
     folder = run_location(spark, "replay_and_report", tables_dir)
     results = replay.replay_and_report(
-        spark, read_table(spark, tables_dir, CUSTOMERS), read_table(spark, tables_dir, TRANSACTIONS), folder, STREAM_TIMEOUT_S
+        spark, read_table(spark, tables_dir, CUSTOMERS), read_table(spark, tables_dir, TRANSACTIONS), folder
     )
     return replay.report_status(spark, results)
 

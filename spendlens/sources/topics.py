@@ -22,14 +22,13 @@ _ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 class TopicLog:
     """Location of a topic log.
 
-    ``path``: folder of parquet envelope files; ``file_glob`` keeps only the
-    matching file names in it (for a log stored beside other tables).
+    ``path``: a parquet table of envelopes or a folder of such files; it may
+    be a pattern.
     ``bootstrap_servers``: a Kafka cluster instead; ``options`` are passed to
     the Kafka source and sink as they are.
     """
 
     path: str | None = None
-    file_glob: str | None = None
     bootstrap_servers: str | None = None
     options: dict = field(default_factory=dict)
 
@@ -39,8 +38,13 @@ class TopicLog:
 
     @classmethod
     def table(cls, tables_dir: str, name: str = "message_log") -> "TopicLog":
-        """The log stored as table ``name`` in a folder of tables."""
-        return cls(path=tables_dir.rstrip("/"), file_glob=f"{name}.parquet")
+        """The log stored as table ``name``, one file or a folder of part files,
+        in a folder of tables.
+
+        The file source takes a single file only as the match of a pattern, so
+        the last letter of the name is written as one.
+        """
+        return cls(path=f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
     def _kafka(self, reader, topics):
         reader = reader.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
@@ -51,10 +55,7 @@ class TopicLog:
         return reader.option("startingOffsets", "earliest").options(**self.options)
 
     def _files(self, reader):
-        reader = reader.schema(ENVELOPE)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
-        return reader
+        return reader.schema(ENVELOPE)
 
     def read(self, spark: SparkSession, topics: list[str] | None = None) -> DataFrame:
         """All messages of the log (or of ``topics``) as a batch DataFrame."""

@@ -40,8 +40,9 @@ class StreamJob:
     log: TopicLog
     folder: str
     trigger: Trigger = AVAILABLE_NOW
-    max_files_per_trigger: int | None = None
-    max_offsets_per_trigger: int | None = None
+    # Bounds of a micro-batch, so that a long first run commits its progress step by step.
+    max_files_per_trigger: int | None = 200
+    max_offsets_per_trigger: int | None = 50_000_000
 
     @property
     def result(self) -> str:
@@ -90,19 +91,16 @@ def static_side(df: DataFrame, key: str = "customer_id", broadcast_bytes: int |
 def _start_joined_append(spark: SparkSession, job: StreamJob, name: str, build, broadcast: bool) -> StreamingQuery:
     """Append the rows of a stream-static join to the result table.
 
-    With a broadcast static side the join runs in the streaming plan and the
-    file sink appends exactly once.  Otherwise each micro-batch is joined as
-    a batch job inside foreachBatch, where hot keys are salted and adaptive
-    execution can split skewed partitions (streaming plans get neither);
-    the rows go to one folder per batch id, rewritten if the batch replays.
+    Each micro-batch is joined as a batch job, and its rows go to a folder of
+    its batch id, which is rewritten if the batch replays. The size of the
+    static side chooses the join only (broadcast, or shuffled with hot keys
+    salted), so a job goes on where it stopped however the side has grown.
     """
-    if broadcast:
-        return start_append(build(job.stream(spark), False), job.result, job.checkpoint(), name, job.trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
         try:
-            build(kept, True).write.mode("overwrite").parquet(f"{job.result}/batch={batch_id}")
+            build(kept, not broadcast).write.mode("overwrite").parquet(f"{job.result}/batch={batch_id}")
         finally:
             kept.unpersist()
 
@@ -134,16 +132,12 @@ def start_top_customers(spark: SparkSession, job: StreamJob, customers: DataFram
 def start_monthly_segments(spark: SparkSession, job: StreamJob, customers: DataFrame) -> StreamingQuery:
     """Running monthly segments over messages joined to customers.
 
-    With a broadcast customer side the report is a complete-mode streaming
-    aggregate.  Otherwise each micro-batch is aggregated as a batch job per
-    (customer, month) before its join, so no customer id is a hot key, and
-    its segment totals, which are additive, are added in exact cents to the
-    previous version of a small totals table.
+    Each micro-batch is aggregated as a batch job per (customer, month) before
+    its join, so no customer id is a hot key, and its segment totals, which
+    are additive, are added in exact cents to the previous version of a small
+    totals table.
     """
-    lines, broadcast = prepare_static(reports.customer_lines(customers, "state", "age_band"))
-    if broadcast:
-        df = reports.monthly_segments(job.stream(spark), lines)
-        return start_snapshot(df, job.result, job.checkpoint(), "stream_monthly_segments", job.trigger)
+    lines = static_side(reports.customer_lines(customers, "state", "age_band"))
     keys = ["year", "month", "state", "age_band"]
     totals_path = f"{job.folder}/totals"
 

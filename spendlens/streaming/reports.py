@@ -168,7 +168,10 @@ def orphan_messages(log: DataFrame, known_ids: DataFrame, salted: bool = False)
     d = decoded_transactions(log, keep=["partition", "offset"], with_object_flag=True).where("is_object")
     d = d.withColumn("_match", F.nullif(F.col(KEY), F.lit("")))
     known = known_ids.select(F.col(KEY).alias("_match"))
-    return _join(d, known, "_match", "left_anti", salted).select("partition", "offset", "transaction_id", KEY, "amount")
+    columns = ["partition", "offset", "transaction_id", KEY, "amount"]
+    # Messages without an id need no join, which would bring them into one task.
+    orphans = _join(d.where(F.col("_match").isNotNull()), known, "_match", "left_anti", salted)
+    return orphans.select(columns).unionByName(d.where(F.col("_match").isNull()).select(columns))
 
 
 def decoded_with_position(log: DataFrame) -> DataFrame:
@@ -191,8 +194,8 @@ def hourly_volume(log: DataFrame) -> DataFrame:
     return agg.select("topic", F.col("w.start").alias("hour_start"), "message_count", "value_bytes")
 
 
-def _dated(log: DataFrame) -> DataFrame:
-    d = with_cents(decoded_transactions(log))
+def _dated(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    d = with_cents(decoded_transactions(log, keep))
     return d.withColumn("day", strict_date("date")).where(F.col("day").isNotNull())
 
 
@@ -204,11 +207,14 @@ def daily_category_spend(log: DataFrame) -> DataFrame:
     )
 
 
-def watermarked_daily_spend(log: DataFrame, lateness: str = "31 days") -> DataFrame:
+def watermarked_daily_spend(log: DataFrame, lateness: str = "31 days", ahead_days: int = 3) -> DataFrame:
     """Count and spend per transaction day and category, emitted once a day
     is final: when the largest date seen passes the day's end by
-    ``lateness``.  Messages for a day already final are dropped."""
-    d = _dated(log).withColumn("event_time", F.timestamp_seconds(F.unix_date("day").cast("long") * 86400))
+    ``lateness``.  Messages for a day already final are dropped, and so are
+    those dated more than ``ahead_days`` after their arrival: one of them
+    would make all earlier days final at once."""
+    arrived = F.date_add(utc_date(F.col("timestamp")), ahead_days)
+    d = _dated(log, ["timestamp"]).where(F.col("day") <= arrived).withColumn("event_time", F.timestamp_seconds(F.unix_date("day").cast("long") * 86400))
     agg = (
         d.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day").alias("w"), "category")
