@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.json_codec import body_text
 from spendlens.functions.parsing import amount_cents, double_cents
-from spendlens.operators import approx, enrich, messages, monitor, quality, reports, synthetic
+from spendlens.operators import approx, enrich, history, messages, monitor, quality, reports, synthetic
 from spendlens.operators.prepare import typed_customers, typed_transactions, with_calendar
 from spendlens.plans import batch, replay
 from spendlens.schemas import ENVELOPE, TRANSACTION_TOPIC
@@ -241,6 +241,18 @@ def stream_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def customer_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_version_conflicts(read_table(spark, tables_dir, CUSTOMERS))
+
+
+def transaction_amount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.transaction_amount_changes(_log(spark, tables_dir))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_retention(read_table(spark, tables_dir, TRANSACTIONS))
+
+
 # --- publishing -------------------------------------------------------------
 
 
