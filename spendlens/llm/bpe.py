@@ -32,6 +32,8 @@ SPLIT_PATTERN = (
 _NEVER = float("inf")
 #: Token pairs that are remembered at most.
 MOST_PAIRS = 500_000
+#: First bytes of pieces whose tables are remembered, and how many tables at most.
+HEAD_BYTES, MOST_HEADS = 5, 100_000
 
 
 class Vocabulary:
@@ -45,6 +47,7 @@ class Vocabulary:
         self.longest = max(map(len, ranks), default=0)
         self._parts: dict[int, tuple[int, int] | None] = {}
         self.known: dict[tuple[int, int], bool] = {}
+        self._heads: dict[bytes, list[int]] = {}
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Vocabulary:
@@ -100,9 +103,19 @@ class Vocabulary:
             x, x_until = parts[1], x
 
     def encode(self, piece: bytes) -> list[int]:
-        """The tokens of one piece."""
+        """The tokens of one piece. The table of its first bytes is shared with other pieces."""
         whole = self.ranks.get(piece)
-        return PrefixTable(self, piece).tokens() if whole is None else [whole]
+        if whole is not None:
+            return [whole]
+        head = piece[:HEAD_BYTES]
+        if head not in self._heads:
+            if len(self._heads) >= MOST_HEADS:
+                self._heads.clear()
+            self._heads[head] = PrefixTable(self, head).last
+        table = PrefixTable(self)
+        table.data, table.last = head, self._heads[head].copy()
+        table.append(piece[HEAD_BYTES:])
+        return table.tokens()
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -185,37 +198,29 @@ class TextCache(dict):
 
 
 #: White space before a space: there the space need not begin a piece.
-_RUN = re.compile(f"[{_S}] ")
+RUN_BEFORE_SPACE = re.compile(f"[{_S}] ")
 
 
-def join_by_word(text: str, first: TextCache, later: TextCache, whole) -> bytes:
-    """Packed ids of a text from those of its words, which texts share.
+class TextEncoder:
+    """Encodes whole texts to packed ids: little-endian unsigned 32-bit integers.
 
     A space after a character that is not white space always begins a piece,
-    so the text can be cut there. ``later`` encodes a word with a space before
-    it, ``first`` one without; ``whole`` encodes texts with other white space
-    before a space.
+    so a text can be cut there and put together from words that texts share.
     """
-    if _RUN.search(text):
-        return whole(text)
-    head, *rest = text.split(" ")
-    return first[head] + b"".join(map(later.__getitem__, rest))
-
-
-class TextEncoder:
-    """Encodes whole texts to packed ids: little-endian unsigned 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> None:
         self.vocabulary, self._split = vocabulary, regex.compile(pattern).findall
-        self._pieces = TextCache(lambda piece: np.array(vocabulary.encode(piece.encode()), "<u4").tobytes(), 10_000)
-        self._first = TextCache(self._whole, 5_000)
-        self._later = TextCache(lambda word: self._whole(" " + word))
+        self._pieces = TextCache(lambda piece: np.array(vocabulary.encode(piece.encode()), "<u4").tobytes(), 150_000)
+        self._words = TextCache(lambda word: self._whole(" " + word), 100_000)
 
     def _whole(self, text: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def __call__(self, text: str) -> bytes:
-        return join_by_word(text, self._first, self._later, self._whole)
+        if RUN_BEFORE_SPACE.search(text):
+            return self._whole(text)
+        head, *rest = text.split(" ")
+        return self._whole(head) + b"".join(map(self._words.__getitem__, rest))
 
 
 @functools.lru_cache(maxsize=2)

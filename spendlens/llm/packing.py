@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendlens.llm.bpe import TextCache, join_by_word, read_file
+from spendlens.llm.bpe import RUN_BEFORE_SPACE, read_file
 from spendlens.llm.tables import RunTables
 
 #: A pattern: (length, how many) pairs.
@@ -108,20 +108,59 @@ def plan(counts: np.ndarray, capacity: int, rounds: int = 200, rate: float = 0.1
 
 
 class JsonEncoder:
-    """Packed ids of texts by a tokenizer file of the ``tokenizers`` library."""
+    """Packed ids of texts by the file of a byte-level tokenizer of the ``tokenizers`` library.
 
-    def __init__(self, data: bytes) -> None:
+    Texts are put together from their words, of which the last ``most`` to
+    twice as many are remembered. A text's new words are encoded in one call.
+    """
+
+    def __init__(self, data: bytes, most: int = 250_000) -> None:
         self._tokenizer = Tokenizer.from_str(data.decode())
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._first, self._later = TextCache(self._ids, 5_000), TextCache(lambda word: self._ids(" " + word))
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        tokens = self._tokenizer.get_vocab()
+        # A byte-level token is written with one character for each byte.
+        self._n_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._n_bytes[list(tokens.values())] = [len(token) for token in tokens]
+        self._most, self._words, self._previous = most, {}, {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: set[str]) -> list[str]:
+        """Have all ``words``, each after a space, among those remembered; returns the new ones."""
+        if len(self._words) >= self._most:
+            self._previous, self._words = self._words, {}
+        known, new = self._words, []
+        for word in words:
+            if word not in known:
+                ids = self._previous.get(word)
+                if ids is not None:
+                    known[word] = ids
+                elif not word or word[-1].isspace():
+                    # White space and the next word's space would be one piece.
+                    known[word] = self._ids(" " + word).tobytes()
+                else:
+                    new.append(word)
+        if new:
+            ids = self._ids(" " + " ".join(new))
+            ends = np.cumsum([len(word.encode()) + 1 for word in new])
+            stops = 4 * np.searchsorted(np.cumsum(self._n_bytes[ids]), ends) + 4
+            packed, start = ids.tobytes(), 0
+            for word, stop in zip(new, stops.tolist()):
+                known[word] = packed[start:stop]
+                start = stop
+        return new
 
     def __call__(self, text: str) -> bytes:
-        if any(special in text for special in self._special):
-            return self._ids(text)
-        return join_by_word(text, self._first, self._later, self._ids)
+        if RUN_BEFORE_SPACE.search(text) or any(special in text for special in self._special):
+            return self._ids(text).tobytes()
+        head, *rest = text.split(" ")
+        new = self._learn(set(rest))
+        ids = self._ids(head).tobytes() + b"".join(map(self._words.__getitem__, rest))
+        for word in new:
+            if len(word) >= 100:
+                del self._words[word]
+        return ids
 
 
 @functools.lru_cache(maxsize=2)
