@@ -16,4 +16,4 @@ Layout:
 * ``plans``     - end-to-end jobs taking ``(spark, tables_dir)``.
 """
 
-__version__ = "0.6.0"
+__version__ = "0.7.0"

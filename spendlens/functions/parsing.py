@@ -9,6 +9,7 @@ raises, whatever the ANSI setting.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -101,24 +102,35 @@ def age_band(
 
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin letters and their base letters, derived from Unicode.
-
-    A letter enters the table when its canonical decomposition is one base
-    character followed only by combining marks.  The table is built from the
-    Unicode database at import time rather than written out.
-    """
+    """Characters whose canonical decomposition, without its marks, is one
+    other character, and these characters. Derived from the Unicode database
+    over all code points."""
     src, dst = [], []
-    for code in range(0x00C0, 0x2000):
-        ch = chr(code)
+    for ch in map(chr, range(0xC0, sys.maxunicode + 1)):
         parts = unicodedata.normalize("NFD", ch)
-        if len(parts) > 1 and all(unicodedata.combining(p) for p in parts[1:]):
-            base = parts[0]
-            if not unicodedata.combining(base):
+        if parts != ch:
+            bare = [p for p in parts if unicodedata.category(p)[0] != "M"]
+            if len(bare) == 1:
                 src.append(ch)
-                dst.append(base)
+                dst.append(bare[0])
     return "".join(src), "".join(dst)
 
 
+def _open_hangul(c: Column) -> Column:
+    """Text with Korean syllables written as their two or three letters."""
+
+    def letter(first: int, count: int, at: Column) -> Column:
+        return F.substring(F.lit("".join(map(chr, range(first, first + count)))), at.cast("int") + 1, F.lit(1))
+
+    def opened(ch: Column) -> Column:
+        at = F.ascii(ch) - 0xAC00
+        last = F.when(at % 28 > 0, letter(0x11A8, 27, at % 28 - 1)).otherwise("")
+        letters = F.concat(letter(0x1100, 19, F.floor(at / 588)), letter(0x1161, 21, F.floor(at % 588 / 28)), last)
+        return F.when(ch.between("\uac00", "\ud7a3"), letters).otherwise(ch)
+
+    return F.when(c.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(F.split(c, ""), opened), "")).otherwise(c)
+
+
 def fold_text(c: Column | str) -> Column:
     """Folded form of a label: surrounding white space (Unicode spaces
     included) removed, accents and
@@ -129,7 +141,7 @@ def fold_text(c: Column | str) -> Column:
     src, dst = _accent_table()
     trimmed = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
     bare = F.regexp_replace(trimmed, r"\p{M}", "")
-    return F.lower(F.translate(bare, src, dst))
+    return F.lower(_open_hangul(F.translate(bare, src, dst)))
 
 
 def utc_date(ts: Column | str) -> Column:

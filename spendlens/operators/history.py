@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.parsing import amount_cents, strict_date
-from spendlens.operators.messages import decoded_transactions
+from spendlens.functions.parsing import amount_cents, strict_date, utc_date
+from spendlens.operators.messages import decoded_customers, decoded_transactions
 
 _CUSTOMER_FIELDS = {"name": "nome", "age": "idade", "email": "email", "state": "estado"}
 
@@ -57,3 +57,41 @@ def customer_retention(transaction_rows: DataFrame) -> DataFrame:
     )
     size = F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
     return counted.select("cohort_month", "month_number", size.alias("cohort_size"), "active_customers", "total_amount")
+
+
+def _runs(messages: DataFrame, *by: str) -> DataFrame:
+    """Successive messages of a group with equal ``fields``, each run as one row."""
+    in_order = Window.partitionBy(*by).orderBy("at")
+    starts = (~F.col("fields").eqNullSafe(F.lag("fields").over(in_order))).cast("int")
+    numbered = messages.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(in_order))
+    return numbered.groupBy(*by, "_run").agg(
+        F.min("at").alias("at"), F.any_value("fields").alias("fields"), F.sum("n").alias("n")
+    )
+
+
+def customer_history(log: DataFrame) -> DataFrame:
+    """Versions of every customer id on the customer topic, and when each was
+    current.
+
+    Runs of equal messages are first found per id and day and then joined up
+    per id, so an id with many messages is spread over tasks.
+    """
+    position = ["timestamp", "partition", "offset"]
+    decoded = decoded_customers(log, position, with_object_flag=True).where("is_object and customer_id is not null")
+    messages = decoded.select(
+        "customer_id",
+        utc_date("timestamp").alias("day"),
+        F.struct(*position).alias("at"),
+        F.struct("name", "age", "email", "state").alias("fields"),
+        F.lit(1).cast("long").alias("n"),
+    )
+    versions = _runs(_runs(messages, "customer_id", "day").drop("_run"), "customer_id")
+    in_order = Window.partitionBy("customer_id").orderBy("at")
+    return versions.select(
+        "customer_id",
+        F.row_number().over(in_order).alias("version"),
+        "fields.*",
+        F.col("at.timestamp").alias("valid_from"),
+        F.lead("at.timestamp").over(in_order).alias("valid_to"),
+        F.col("n").alias("message_count"),
+    )

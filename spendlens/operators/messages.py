@@ -6,10 +6,12 @@ timestamp) and work on batch and streaming frames alike, except where noted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlens.functions.json_codec import (
+    as_object,
     body_problem,
     body_text,
     decode_fields,
@@ -17,13 +19,14 @@ from spendlens.functions.json_codec import (
     document_without_key,
     encode_json,
 )
-from spendlens.functions.parsing import amount_value, blank_to_null, fold_text, parse_age, strict_date, utc_date
+from spendlens.functions.parsing import INTEGER_SHAPE, amount_value, blank_to_null, fold_text, parse_age, strict_date, utc_date
 from spendlens.schemas import (
     CUSTOMER_MESSAGE,
     CUSTOMER_NAMES,
     CUSTOMER_TOPIC,
     TRANSACTION_MESSAGE,
     TRANSACTION_NAMES,
+    TRANSACTION_REQUIRED,
     TRANSACTION_TOPIC,
 )
 
@@ -235,3 +238,47 @@ def json_documents(requests: DataFrame) -> DataFrame:
         value.alias("value"),
         accepted.alias("accepted"),
     )
+
+
+def missing_messages(customer_rows: DataFrame, transaction_rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Messages for the export lines that their topic does not hold yet.
+
+    A line is held when a JSON object of the topic equals it in every source
+    field, numbers compared as numbers and empty text as null. Lines and
+    messages are grouped by these fields together, which needs no join.
+    """
+    age = F.trim("idade")
+    age = F.when(age.rlike(INTEGER_SHAPE), age.try_cast("double"))
+    sides = [
+        (CUSTOMER_TOPIC, CUSTOMER_NAMES, "id_cliente", "idade", customer_rows.withColumn("idade", age)),
+        (TRANSACTION_TOPIC, TRANSACTION_NAMES, "id_transacao", "valor", transaction_rows.withColumn("valor", amount_value("valor"))),
+    ]
+    found = []
+    for topic, names, key, number, lines in sides:
+        schema = ", ".join(f"{name} {'double' if name == number else 'string'}" for name in names)
+        decoded = on_topic(log, topic).select(decode_fields(body_text("value"), T.StructType.fromDDL(schema)).alias("_object"))
+        held = decoded.where("_object is not null").select("_object.*")
+        both = lines.select(*names, F.lit(False).alias("_held")).unionByName(held.withColumn("_held", F.lit(True)))
+        finite = F.when(F.abs(number) < float("inf"), F.col(number))
+        fields = [finite.alias(number) if name == number else blank_to_null(name).alias(name) for name in names]
+        missing = both.groupBy(*fields).agg(F.max("_held").alias("_held")).where("not _held")
+        if number == "idade":
+            # Ages are whole numbers, and readers expect them without a fraction.
+            missing = missing.withColumn(number, F.col(number).try_cast("decimal(38,0)"))
+        found.append(missing.select(F.lit(topic).alias("topic"), F.col(key).alias("key"), encode_json(*map(F.col, names)).alias("value")))
+    return found[0].unionByName(found[1])
+
+
+def transaction_problems(value: str = "value") -> Column:
+    """The checks that a transaction message fails, as an array of
+    (check_name, field): its body is a JSON object, it has every required
+    field, and its date is a real day."""
+
+    def problem(check: str, field: str | None) -> Column:
+        return F.struct(F.lit(check).alias("check_name"), F.lit(field).cast("string").alias("field"))
+
+    fields = as_object(body_text(value))
+    absent = [F.when(~F.map_contains_key(fields, name), problem("required_column", name)) for name in TRANSACTION_REQUIRED]
+    date = F.try_element_at(fields, F.lit("data"))
+    bad_date = F.when(F.map_contains_key(fields, "data") & strict_date(date).isNull(), problem("valid_date", "data"))
+    return F.when(fields.isNull(), F.array(problem("json_object", None))).otherwise(F.array_compact(F.array(*absent, bad_date)))

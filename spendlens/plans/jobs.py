@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.json_codec import body_text
 from spendlens.functions.parsing import amount_cents, double_cents
-from spendlens.operators import approx, enrich, history, messages, monitor, quality, reports, synthetic
+from spendlens.operators import approx, enrich, history, messages, monitor, quality, reports, synthetic, vocabulary
 from spendlens.operators.prepare import typed_customers, typed_transactions, with_calendar
 from spendlens.plans import batch, replay
-from spendlens.schemas import ENVELOPE, TRANSACTION_TOPIC
+from spendlens.schemas import CUSTOMER_TOPIC, ENVELOPE, TRANSACTION_TOPIC
 from spendlens.sources.storage import job_location, read_snapshot, run_location
 from spendlens.sources.tables import read_csv_export, read_table, write_csv_export
 from spendlens.sources.topics import TopicLog
@@ -78,6 +78,14 @@ def batch_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written["monthly_segments"].orderBy(*reports.segment_order())
 
 
+def batch_reports_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean both exports, write them as CSV files and run the batch job from
+    these; return the monthly segments."""
+    out = run_location(spark, "batch_reports_from_csv", tables_dir)
+    written = batch.clean_and_report(read_table(spark, tables_dir, CUSTOMERS), read_table(spark, tables_dir, TRANSACTIONS), out)
+    return written["monthly_segments"].orderBy(*reports.segment_order())
+
+
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_keys(read_table(spark, tables_dir, CUSTOMERS), "id_cliente", "customer_id")
 
@@ -253,6 +261,14 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.customer_retention(read_table(spark, tables_dir, TRANSACTIONS))
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_history(_log(spark, tables_dir))
+
+
+def category_vocabulary_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vocabulary.category_vocabulary_mapping(read_table(spark, tables_dir, TRANSACTIONS), _log(spark, tables_dir))
+
+
 # --- publishing -------------------------------------------------------------
 
 
@@ -276,6 +292,20 @@ def publish_unkeyed(spark: SparkSession, tables_dir: str, topic: str = TRANSACTI
     return _published(spark, folder)
 
 
+def publish_missing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the export lines that the log does not hold yet, customers
+    first; return the published messages."""
+    folder = run_location(spark, "publish_missing_rows", tables_dir)
+    missing = messages.missing_messages(
+        read_table(spark, tables_dir, CUSTOMERS), read_table(spark, tables_dir, TRANSACTIONS), _log(spark, tables_dir)
+    )
+    missing.write.parquet(f"{folder}/missing")
+    written = spark.read.schema(missing.schema).parquet(f"{folder}/missing")
+    for topic in (CUSTOMER_TOPIC, TRANSACTION_TOPIC):
+        TopicLog(path=f"{folder}/log").publish(written.where(F.col("topic") == topic))
+    return written
+
+
 def publish_json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split posted bodies into key and value, publish the accepted ones to
     their topics and set the rejected ones aside; return every request."""
@@ -372,6 +402,15 @@ def ingest_transaction_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return _appended(spark, job.result, stream_reports.decoded_with_position(_empty_log(spark)))
 
 
+def validate_transaction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check transaction messages as they arrive: good ones go to a table, bad
+    ones to the dead-letter topic; return the failed checks."""
+    job = _stream_job(spark, tables_dir, "validate_transaction_stream")
+    await_all([stream_jobs.start_validation(spark, job)])
+    empty = stream_jobs.dead_letters(_empty_log(spark))
+    return _appended(spark, job.dead_letters, empty).select("partition", "offset", F.inline("problems"))
+
+
 def stream_topic_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "stream_topic_message_counts")
     await_all([stream_jobs.start_topic_counts(spark, job)])
@@ -408,20 +447,10 @@ def customer_topic_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_category_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category metrics counting each transaction id once (its earliest copy),
-    over the whole topic at once.  ``dedup_category_metrics_stream`` keeps
-    the same result current as messages arrive."""
+    over the whole topic at once."""
     return stream_jobs.dedup_metrics(messages.dedup_transaction_messages(_log(spark, tables_dir)))
 
 
-def dedup_category_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streaming form: the earliest copy per transaction id is kept in the
-    state store and only metric changes are applied per micro-batch."""
-    job = _stream_job(spark, tables_dir, "dedup_category_metrics")
-    await_all([stream_jobs.start_dedup_category_metrics(spark, job)])
-    empty = stream_jobs.dedup_metrics(messages.dedup_transaction_messages(_empty_log(spark)))
-    return _snapshot(spark, job.result, empty)
-
-
 def approx_top_customers_stream(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     job = _stream_job(spark, tables_dir, "approx_top_customers_stream")
     await_all([stream_jobs.start_approx_top_customers(spark, job, k)])

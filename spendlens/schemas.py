@@ -72,3 +72,4 @@ ENVELOPE = T.StructType(
 # Topic names used by the service.
 TRANSACTION_TOPIC = "transacoes"
 CUSTOMER_TOPIC = "clientes"
+DEAD_LETTER_TOPIC = "transacoes_dlq"

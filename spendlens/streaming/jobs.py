@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.operators.approx import merge_heavy_hitters
-from spendlens.operators.messages import decoded_customers, decoded_transactions
+from spendlens.operators.messages import decoded_customers, decoded_transactions, transaction_problems
 from spendlens.operators.monitor import partition_offsets
 from spendlens.operators.reports import known_customer_ids
-from spendlens.schemas import CUSTOMER_TOPIC, TRANSACTION_TOPIC
+from spendlens.schemas import CUSTOMER_TOPIC, DEAD_LETTER_TOPIC, TRANSACTION_TOPIC
 from spendlens.sources.storage import read_snapshot, read_version, write_snapshot
 from spendlens.sources.topics import TopicLog
 from spendlens.streaming import reports
@@ -48,6 +48,10 @@ class StreamJob:
     def result(self) -> str:
         return f"{self.folder}/result"
 
+    @property
+    def dead_letters(self) -> str:
+        return f"{self.folder}/dead_letters"
+
     def checkpoint(self, name: str = "query") -> str:
         return f"{self.folder}/checkpoint/{name}"
 
@@ -188,6 +192,33 @@ def start_ingest(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     return start_append(df, job.result, job.checkpoint(), "ingest_transaction_stream", job.trigger)
 
 
+def dead_letters(log: DataFrame) -> DataFrame:
+    """Transaction messages that fail a check, for the dead-letter topic: key
+    and body as they came, their position in the topic, and the ``problems``."""
+    checked = log.where(F.col("topic") == TRANSACTION_TOPIC).withColumn("problems", transaction_problems())
+    return checked.where(F.size("problems") > 0).withColumn("topic", F.lit(DEAD_LETTER_TOPIC))
+
+
+def start_validation(spark: SparkSession, job: StreamJob) -> StreamingQuery:
+    """Check every transaction message: those that pass are appended, decoded,
+    to the result table, the others to the dead-letter topic.
+
+    Each micro-batch writes both to folders of its batch id, which are
+    rewritten if the batch replays.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            good = kept.where(F.size(transaction_problems()) == 0)
+            reports.decoded_with_position(good).write.mode("overwrite").parquet(f"{job.result}/batch={batch_id}")
+            dead_letters(kept).write.mode("overwrite").parquet(f"{job.dead_letters}/batch={batch_id}")
+        finally:
+            kept.unpersist()
+
+    return start_foreach(job.stream(spark), write, job.checkpoint(), "validate_transaction_stream", job.trigger)
+
+
 def start_topic_counts(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     df = partition_offsets(job.stream(spark, topics=None))
     return start_snapshot(df, job.result, job.checkpoint(), "stream_topic_message_counts", job.trigger)
@@ -237,6 +268,7 @@ def _read_changes(spark: SparkSession, path: str, after: int | None) -> DataFram
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+    changes = changes.drop("slot")
     return changes if after is None else changes.where(F.col("batch") > F.lit(int(after)))
 
 
@@ -262,7 +294,8 @@ def start_customer_upsert(spark: SparkSession, job: StreamJob, compact_every: in
     """Keep a customer table current from the customer topic.
 
     Each micro-batch writes only its latest message per id into a change log,
-    one folder per batch id (a replayed batch rewrites its own folder).  The
+    one folder per batch (a replayed batch rewrites its own).  Folders are used
+    again once their changes are in the base, so the log stays small.  The
     table is the latest version per id (timestamp, partition, offset) over a
     compacted base and the changes after it; every ``compact_every`` batches
     the changes are folded into a new base.  A batch therefore costs in
@@ -272,7 +305,8 @@ def start_customer_upsert(spark: SparkSession, job: StreamJob, compact_every: in
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = decoded_customers(batch, keep=_META, with_object_flag=True).where("is_object").drop("is_object")
-        latest_customers(incoming).write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id}")
+        latest = latest_customers(incoming).withColumn("batch", F.lit(batch_id).cast("long"))
+        latest.write.mode("overwrite").parquet(f"{changes_path}/slot={batch_id % (2 * compact_every)}")
         if (batch_id + 1) % compact_every == 0:
             base = read_snapshot(spark, job.result, before=batch_id)
             through = None
@@ -287,92 +321,6 @@ def start_customer_upsert(spark: SparkSession, job: StreamJob, compact_every: in
     return start_foreach(stream, merge, job.checkpoint(), "customer_topic_upsert", job.trigger)
 
 
-# State kept per transaction id and the per-category changes it emits.
-_KEPT_STATE = "timestamp timestamp, partition int, offset long, category string, cents long"
-_METRIC_DELTA = "category string, d_count long, d_amounts long, d_cents long"
-
-
-def kept_copy_deltas(log: DataFrame) -> DataFrame:
-    """Stream of per-category metric changes as the kept copy of each
-    transaction id is first set or replaced by an earlier copy.
-
-    The kept copy per id lives in the state store (one small row per id);
-    each micro-batch touches only the ids it carries.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here so that it is shipped to the executors by value, with no
-    # need for this package to be installed there.
-    def kept_copy_changes(key, frames, state):
-        """For one transaction id: keep the earliest copy (timestamp, partition,
-        offset) in state and, when it changes, emit the change of its category's
-        count, number of amounts and cents."""
-        import pandas as pd
-
-        old = tuple(state.get) if state.exists else None
-        best = old
-        for pdf in frames:
-            cols = [pdf[c].tolist() for c in ("timestamp", "partition", "offset", "category", "cents")]
-            for ts, part, off, category, cents in zip(*cols):
-                candidate = (ts.to_pydatetime(), int(part), int(off))
-                if best is None or candidate < best[:3]:
-                    best = candidate + (None if category is None or category != category else category, None if cents != cents or cents is None else int(cents))
-        if best is None or best == old:
-            return
-        state.update(best)
-        if old is None:
-            yield pd.DataFrame({"category": [best[3]], "d_count": [1], "d_amounts": [int(best[4] is not None)], "d_cents": [best[4] or 0]})
-            return
-        yield pd.DataFrame(
-            {
-                "category": [old[3], best[3]],
-                "d_count": [-1, 1],
-                "d_amounts": [-int(old[4] is not None), int(best[4] is not None)],
-                "d_cents": [-(old[4] or 0), best[4] or 0],
-            }
-        )
-
-    d = reports.with_cents(decoded_transactions(log, keep=_META)).where(F.col("transaction_id").isNotNull())
-    d = d.select("transaction_id", "timestamp", "partition", "offset", "category", (F.col("cents") * 100).cast("long").alias("cents"))
-    return d.groupBy("transaction_id").applyInPandasWithState(
-        kept_copy_changes, _METRIC_DELTA, _KEPT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_dedup_category_metrics(spark: SparkSession, job: StreamJob) -> StreamingQuery:
-    """Category metrics counting each transaction id once (its earliest copy).
-
-    Each micro-batch's metric changes are added to a per-category totals
-    table (a few rows), written as the next snapshot version; the report is
-    derived from it.
-    """
-    totals_path = f"{job.folder}/totals"
-
-    def merge(deltas: DataFrame, batch_id: int) -> None:
-        previous = read_version(spark, totals_path, batch_id - 1)
-        pool = deltas if previous is None else previous.unionByName(deltas)
-        totals = (
-            pool.groupBy("category")
-            .agg(F.sum("d_count").alias("d_count"), F.sum("d_amounts").alias("d_amounts"), F.sum("d_cents").alias("d_cents"))
-            .where(F.col("d_count") != 0)
-        )
-        write_snapshot(totals, totals_path, batch_id)
-        write_snapshot(metrics_from_totals(read_version(spark, totals_path, batch_id)), job.result, batch_id)
-
-    return start_foreach(kept_copy_deltas(job.stream(spark)), merge, job.checkpoint(), "dedup_category_metrics", job.trigger)
-
-
-def metrics_from_totals(totals: DataFrame) -> DataFrame:
-    """Category metrics from per-category count, amounts and cents totals."""
-    money = (F.col("d_cents").cast("decimal(38,0)") / 100).cast("double")
-    return totals.select(
-        "category",
-        F.when(F.col("d_amounts") > 0, money / F.col("d_amounts")).alias("avg_amount"),
-        F.when(F.col("d_amounts") > 0, money).alias("total_amount"),
-        F.col("d_count").alias("transaction_count"),
-    )
-
-
 def dedup_metrics(kept: DataFrame) -> DataFrame:
     """Category metrics over one kept copy per transaction id (batch form)."""
     d = reports.with_cents(kept)
@@ -389,26 +337,30 @@ def dedup_metrics(kept: DataFrame) -> DataFrame:
 
 def start_approx_top_customers(spark: SparkSession, job: StreamJob, k: int = 10, capacity: int = HEAVY_HITTER_CAPACITY) -> StreamingQuery:
     """Running top ``k`` customers by spend with state of at most ``capacity``
-    counters (a mergeable Misra-Gries summary), whatever the number of
-    customers.  After each batch the summary and the top ``k`` are written."""
+    counters for positive and as many for negative amounts (mergeable
+    Misra-Gries summaries), whatever the number of customers.  After each batch the summary and the top ``k`` are written."""
     summary_path = f"{job.folder}/summary"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        d = decoded_transactions(batch)
-        finite = F.col("amount").isNotNull() & ~F.isnan("amount") & (F.abs("amount") < F.lit(float("inf")))
-        # The batch's weights per customer feed three actions; decode them once.
+        finite = F.abs("amount") < F.lit(float("inf"))
+        # The batch's weights per customer feed several actions; decode them once.
         weights = (
-            d.where(F.col("customer_id").isNotNull() & finite)
+            decoded_transactions(batch)
+            .where(F.col("customer_id").isNotNull() & finite)
             .groupBy("customer_id")
-            .agg(F.sum("amount").alias("weight"))
+            .agg(F.sum(F.greatest("amount", F.lit(0.0))).alias("gained"), F.sum(F.greatest(-F.col("amount"), F.lit(0.0))).alias("lost"))
             .persist()
         )
-        # Every batch writes one version, so the previous one is batch_id - 1.
-        previous = read_version(spark, summary_path, batch_id - 1)
-        write_snapshot(merge_heavy_hitters(previous, weights, "customer_id", capacity), summary_path, batch_id)
+        sides = []
+        for side in ("gained", "lost"):
+            # Every batch writes one version, so the previous one is batch_id - 1.
+            previous = read_version(spark, f"{summary_path}/{side}", batch_id - 1)
+            own = weights.select("customer_id", F.col(side).alias("weight"))
+            write_snapshot(merge_heavy_hitters(previous, own, "customer_id", capacity), f"{summary_path}/{side}", batch_id)
+            sides.append(read_version(spark, f"{summary_path}/{side}", batch_id).select("customer_id", F.col("weight").alias(side)))
         weights.unpersist()
-        summary = read_version(spark, summary_path, batch_id)
-        top = summary.orderBy(F.col("weight").desc(), F.col("customer_id").asc()).limit(k)
-        write_snapshot(top.select("customer_id", F.col("weight").alias("estimated_total")), job.result, batch_id)
+        total = F.coalesce("gained", F.lit(0.0)) - F.coalesce("lost", F.lit(0.0))
+        totals = sides[0].join(sides[1], "customer_id", "full").select("customer_id", total.alias("estimated_total"))
+        write_snapshot(totals.orderBy(F.desc("estimated_total"), "customer_id").limit(k), job.result, batch_id)
 
     return start_foreach(job.stream(spark), merge, job.checkpoint(), "approx_top_customers_stream", job.trigger)

@@ -85,3 +85,14 @@ def test_customer_retention(spark):
     rows = [("a", "2023-12-05", "10.00"), ("a", "2024-02-01", " 5.505 "), ("a", "2024-02-01", "x"), ("b", "2023-12-31", None), ("c", "2024-02-30", "1"), ("", "2024-01-01", "1")]
     found = history.customer_retention(spark.createDataFrame(rows, "id_cliente string, data string, valor string")).orderBy("month_number").collect()
     assert [(str(r[0]), *r[1:]) for r in found] == [("2023-12-01", 0, 2, 2, 10.0), ("2023-12-01", 2, 2, 1, 5.51)]
+
+
+def test_customer_history(spark):
+    minutes = [0, 1, 2, 3000, 3001, 3002]
+    ages = [30, 30, 31, 31, 30, 30]
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(None, f'{{"id_cliente":"1","idade":{a}}}'.encode(), "clientes", 0, k, start + dt.timedelta(minutes=m)) for k, (a, m) in enumerate(zip(ages, minutes))]
+    rows.append((None, b'{"idade":4}', "clientes", 0, 9, start))
+    found = history.customer_history(spark.createDataFrame(rows, ENVELOPE)).orderBy("version").collect()
+    assert [(r.customer_id, r.version, r.age, r.message_count) for r in found] == [("1", 1, 30, 2), ("1", 2, 31, 2), ("1", 3, 30, 2)]
+    assert [r.valid_to for r in found] == [found[1].valid_from, found[2].valid_from, None]

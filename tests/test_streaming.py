@@ -85,11 +85,6 @@ CASES = {
     "topic_counts": (lambda s, j, c: sj.start_topic_counts(s, j), lambda log, c: partition_offsets(log), "snapshot"),
     "hourly": (lambda s, j, c: sj.start_hourly_volume(s, j), lambda log, c: sr.hourly_volume(log), "snapshot"),
     "daily": (lambda s, j, c: sj.start_daily_spend(s, j), lambda log, c: sr.daily_category_spend(log), "snapshot"),
-    "dedup": (
-        lambda s, j, c: sj.start_dedup_category_metrics(s, j),
-        lambda log, c: sj.dedup_metrics(messages.dedup_transaction_messages(log)),
-        "snapshot",
-    ),
     "upsert": (
         lambda s, j, c: sj.start_customer_upsert(s, j, compact_every=2),
         lambda log, c: sj.latest_customers(
@@ -154,29 +149,6 @@ def test_watermarked_daily_spend_finalises_and_drops_late(spark, tmp_path):
     assert got == [("2024-01-01", 2), ("2024-01-02", 1), ("2024-01-10", 1)]
 
 
-def test_dedup_replaces_kept_copy_when_an_earlier_copy_arrives_later(spark, tmp_path):
-    def msg(offset, minute, category, amount):
-        body = f'{{"id_transacao": "X", "valor": {amount}, "categoria": {category}}}'.encode()
-        return (b"X", body, "transacoes", 0, offset, T0 + dt.timedelta(minutes=minute))
-
-    log_dir = str(tmp_path / "log")
-    chunks = [
-        [msg(1, 60, '"a"', 5), msg(2, 0, '"z"', 1.25)],
-        [msg(3, 30, '"b"', 7)],
-        [msg(4, 30, '"c"', 9), msg(5, 90, "null", 11)],
-    ]
-    # Offset 2 is another transaction id so categories can coexist.
-    chunks[0][1] = (b"Y", b'{"id_transacao": "Y", "valor": 1.25, "categoria": "z"}', "transacoes", 0, 2, T0)
-    _write_chunks(spark, log_dir, chunks)
-    job = sj.StreamJob(TopicLog(path=log_dir), str(tmp_path / "job"), max_files_per_trigger=1)
-    _run(lambda j: sj.start_dedup_category_metrics(spark, j), job)
-    got = {r.category: (r.avg_amount, r.total_amount, r.transaction_count) for r in read_snapshot(spark, job.result).collect()}
-    assert got == {"b": (7.0, 7.0, 1), "z": (1.25, 1.25, 1)}
-    batch_log = spark.read.schema(ENVELOPE).parquet(log_dir)
-    expected = {r.category: (r.avg_amount, r.total_amount, r.transaction_count) for r in sj.dedup_metrics(messages.dedup_transaction_messages(batch_log)).collect()}
-    assert got == expected
-
-
 def test_bounded_top_customers_stream_across_batches_and_restart(spark, tmp_path):
     chunks = _messages(spark, 4)
     log_dir = str(tmp_path / "log")
@@ -265,6 +237,7 @@ def test_dedup_deltas_are_not_applied_twice_after_a_crash(spark, tmp_path, monke
     log_dir = str(tmp_path / "log")
     _write_chunks(spark, log_dir, _messages(spark, 3))
     job = sj.StreamJob(TopicLog(path=log_dir), str(tmp_path / "job"), max_files_per_trigger=1)
+    cust = typed_customers(fixtures.customers(spark))
     real_start = runner.start_foreach
     crashed = []
 
@@ -279,10 +252,10 @@ def test_dedup_deltas_are_not_applied_twice_after_a_crash(spark, tmp_path, monke
 
     monkeypatch.setattr(sj, "start_foreach", start_with_crash)
     with pytest.raises(StreamFailure):
-        await_all([sj.start_dedup_category_metrics(spark, job)], 300)
-    await_all([sj.start_dedup_category_metrics(spark, job)], 300)
+        await_all([sj.start_monthly_segments(spark, job, cust)], 300)
+    await_all([sj.start_monthly_segments(spark, job, cust)], 300)
     batch_log = spark.read.schema(ENVELOPE).parquet(log_dir)
-    expected = sj.dedup_metrics(messages.dedup_transaction_messages(batch_log))
+    expected = sr.monthly_segments(batch_log, sr.customer_lines(cust, "state", "age_band"))
     assert normalised_rows(read_snapshot(spark, job.result).collect()) == normalised_rows(expected.collect())
 
 
