@@ -230,7 +230,7 @@ def test_a_batch_replayed_after_a_crash_gives_the_same_result(spark, tmp_path):
     assert normalised_rows(read_snapshot(spark, job.result).collect()) == normalised_rows(expected.collect())
 
 
-def test_dedup_deltas_are_not_applied_twice_after_a_crash(spark, tmp_path, monkeypatch):
+def test_totals_are_not_added_twice_after_a_crash(spark, tmp_path, monkeypatch):
     from spendlens.streaming import runner
     from spendlens.streaming.runner import StreamFailure
 
