@@ -3,9 +3,13 @@
 Each half of a unit vector is assigned to the nearest entry of a codebook of
 its own, and the two entries name a cell of the product grid. A vector is
 compared with the members of the cells nearest to it, by the sum of its
-distances to both entries. How many cells it visits is set on a sample: so
-many that a partner just at the similarity threshold lies in one of them with
-the target recall. Every link is then confirmed by its cosine.
+distances to both entries. How many cells it visits is measured on a sample:
+as many as it takes for vectors just at the similarity threshold to find each
+other with the target recall. Every link is then confirmed by its cosine.
+
+Entries start out farther apart than linked vectors are. Many copies of one
+vector, exact or near, therefore share few cells, and don't stand between a
+vector and the cells of its other partners.
 
 Cells with many vectors are cut into blocks that are compared in tasks of
 their own.
@@ -44,10 +48,17 @@ def distances(rows: np.ndarray, entries: np.ndarray) -> np.ndarray:
     return (entries**2).sum(axis=1) - 2 * rows @ entries.T
 
 
-def codebook(rows: np.ndarray, entries: int, rounds: int = 8) -> np.ndarray:
-    """Entries fitted to ``rows`` by k-means."""
-    rng = np.random.default_rng(5)
-    centres = rows[rng.permutation(len(rows))[:entries]]
+def codebook(rows: np.ndarray, entries: int, gap: float, rounds: int = 8) -> np.ndarray:
+    """At most ``entries`` entries fitted to the distinct ``rows`` by k-means.
+
+    They start from rows whose squared distances are all over ``gap``.
+    """
+    rows = np.random.default_rng(5).permutation(np.unique(rows, axis=0))
+    free, chosen = np.ones(len(rows), bool), []
+    while len(chosen) < entries and free.any():
+        chosen.append(free.argmax())
+        free &= ((rows - rows[chosen[-1]]) ** 2).sum(axis=1) > gap
+    centres = rows[chosen]
     for _ in range(rounds):
         nearest = distances(rows, centres).argmin(axis=1)
         count = np.bincount(nearest, minlength=len(centres))
@@ -81,31 +92,43 @@ class MultiIndex:
         best = np.argsort(total, axis=1, kind="stable")[:, :visits]
         return np.take_along_axis(rank_a, i[best], 1) * len(self.second) + np.take_along_axis(rank_b, j[best], 1)
 
+    def visits_to(self, vectors: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        """How many cells each vector has to visit to reach the one of its partner."""
+        half, row = self.first.shape[1], np.arange(len(vectors))
+        a, b = distances(vectors[:, :half], self.first), distances(vectors[:, half:], self.second)
+        i, j = distances(partners[:, :half], self.first).argmin(axis=1), distances(partners[:, half:], self.second).argmin(axis=1)
+        # Cells as near as the partner's count as nearer; the margin covers rounding.
+        reach, b = a[row, i] + b[row, j] + 1e-9, np.sort(b, axis=1)
+        return np.array([np.searchsorted(b[k], reach[k] - a[k], "right").sum() for k in row])
+
 
-def fit(sample: np.ndarray, rows: int, cosine: float, recall: float, most_visits: int = 64) -> MultiIndex:
+def fit(sample: np.ndarray, rows: int, cosine: float, recall: float) -> MultiIndex:
     """Codebooks for ``rows`` vectors like those of the sample, which are of length 1."""
     entries = int(np.clip(np.sqrt(rows / CELL_ROWS), 1, min(MOST_ENTRIES, len(sample))))
     half = sample.shape[1] // 2
-    index = MultiIndex(codebook(sample[:, :half], entries), codebook(sample[:, half:], entries))
+    # Vectors at the threshold are 2 - 2 * cosine apart, half of it in each half.
+    index = MultiIndex(*(codebook(part, entries, 1 - cosine) for part in (sample[:, :half], sample[:, half:])))
     # Partners at the threshold: each sample vector turned by its angle in a random direction.
     some = sample[:2000]
     turn = np.random.default_rng(9).normal(size=some.shape)
     turn -= (turn * some).sum(axis=1, keepdims=True) * some
     norm = np.linalg.norm(turn, axis=1, keepdims=True)
     partner = cosine * some + np.sqrt(1 - cosine**2) * turn / np.where(norm > 0, norm, 1)
-    found = index.nearest_cells(some, most_visits) == index.nearest_cells(partner, 1)
-    rank = np.sort(np.where(found.any(axis=1), found.argmax(axis=1), found.shape[1] - 1))
-    index.visits = int(rank[min(len(rank) - 1, int(recall * len(rank)))]) + 1
+    needed = np.sort(np.concatenate([index.visits_to(some, partner), index.visits_to(partner, some)]))
+    index.visits = int(needed[min(len(needed) - 1, int(recall * len(needed)))])
     return index
 
 
 def _visits(vectors: DataFrame, index: MultiIndex, size: int) -> DataFrame:
     """A row for every cell that a vector visits; ``member`` marks its own."""
 
+    # Fewer rows at a time where each visits many cells.
+    step = max(1, min(1000, 200_000 // index.visits))
+
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
                 cells = index.nearest_cells(unit(_values(part.column(2), size)), index.visits)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(list(cells))], names=names)
 

@@ -90,6 +90,25 @@ def test_near_vectors_against_all_pairs(spark, monkeypatch):
     assert all(found[k].kept and found[k].n_links == 0 for k in found if k >= 1000)
 
 
+def test_copies_of_one_vector_find_its_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 0.5)  # 77 entries per codebook
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(1700, 64))
+    turned = base[0] + rng.normal(0, 0.17, (300, 64))
+    vectors = np.concatenate([np.repeat(base[:1], 1000, axis=0), turned, base[1:]])
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(vectors)]
+    found = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))
+    links = np.array([r.n_links for r in found.orderBy("vec_id").collect()])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert (expected[1000:1300] >= 1000).sum() > 200
+    assert (links <= expected).all()
+    for part in (slice(0, 1000), slice(1000, 1300)):
+        assert links[part].sum() >= 0.98 * expected[part].sum()
+    # Almost every near copy finds all the copies.
+    assert (links[1000:1300] >= 1000).sum() >= 0.98 * (expected[1000:1300] >= 1000).sum()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)]])
 def test_no_sound_vectors(spark, rows):
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
