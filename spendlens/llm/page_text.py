@@ -27,11 +27,15 @@ from spendlens.llm.page_layouts import NAMES, training_pages
 #: Elements within a line of text; all others begin a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong"
-    " sub sup time tt u var wbr".split()
+    " sub sup time tt u var wbr"
+    " math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup"
+    " mtable mtd mtext mtr munder munderover semantics".split()
 )
+#: Other notations of a formula, which are not shown.
+ANNOTATIONS = ("annotation", "annotation-xml")
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset(
-    "script style template noscript head title svg math iframe object select textarea button canvas audio video datalist".split()
+    "script style template noscript title svg iframe object select textarea button canvas audio video datalist".split()
 )
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: Elements that end an open element of the same group when they begin.
@@ -72,10 +76,13 @@ class PageParser(HTMLParser):
             elif tag == "br":
                 self.handle_data(" ")
             return
+        if tag in ANNOTATIONS:
+            self.hidden = tag
+            return
         self.run, self.links = None, 0
         if tag in HIDDEN:
             self.hidden = tag
-        elif tag not in VOID and tag not in ("html", "body"):
+        elif tag not in VOID and tag not in ("html", "head", "body"):
             if self.nodes[self.open[-1]].tag == "p":
                 self.open.pop()
             if self.nodes[self.open[-1]].tag in _ENDS.get(tag, ()):

@@ -63,6 +63,19 @@ def test_main_text(spark):
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
+def test_pages_without_optional_tags(spark):
+    cut = [PAGE, PAGE.replace("</head>", ""), PAGE.replace("</head><body>", ""), PAGE.replace("<head>", "").replace("</head>", "")]
+    found = page_text.extract(spark.createDataFrame([(x,) for x in cut], "html string")).collect()
+    assert len({r.text for r in found}) == 1 and found[0].text.startswith("A & B")
+    assert not {"T", 'var a="'} & {x for r in found for x in r.text.split("\n\n")}
+
+
+def test_formulas_stay_in_their_line():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x{=}2</annotation></semantics></math>"
+    nodes = page_text.parse(f"<p>If {formula}, stop.</p>")
+    assert page_text.join_blocks(nodes, [True] * len(nodes)) == "If x=2, stop."
+
+
 def test_no_node_is_kept_without_its_parent():
     nodes = page_text.parse("<div><p>a</p><p>b</p></div><div>c</div>")
     odds = np.random.default_rng(0).normal(0, 2, (200, len(nodes)))
