@@ -60,10 +60,15 @@ class Node:
 
 
 class PageParser(HTMLParser):
-    """Collects the nodes of a page in order; the first is its root."""
+    """Collects the nodes of a page in order; the first is its root.
 
-    def __init__(self) -> None:
+    Only ``labelled`` pages, which the trees are fitted on, say in ``data-main``
+    what is main text. Elsewhere the attribute can hold anything.
+    """
+
+    def __init__(self, labelled: bool = False) -> None:
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.nodes = [Node("html", -1, 0, 0, 0, 0)]
         self.open, self.hidden, self.links, self.run = [0], "", 0, None
 
@@ -94,7 +99,7 @@ class PageParser(HTMLParser):
         parent = self.open[-1]
         names = {tag, *(n for key in ("class", "id", "role") for n in _NAME.findall((attrs.get(key) or "").lower()))}
         names |= {part for name in names for part in name.split("-")}
-        label = int(attrs.get("data-main") or self.nodes[parent].label)
+        label = int(attrs.get("data-main") or self.nodes[parent].label) if self.labelled else 0
         self.nodes.append(
             Node(tag, parent, self.nodes[parent].depth + 1, len(names & _MAIN), len(names & _OTHER), label)
         )
@@ -124,8 +129,8 @@ class PageParser(HTMLParser):
         self.run.link += self.links * len(data)
 
 
-def parse(html: str) -> list[Node]:
-    parser = PageParser()
+def parse(html: str, labelled: bool = False) -> list[Node]:
+    parser = PageParser(labelled)
     parser.feed(html)
     parser.close()
     return parser.nodes
@@ -207,7 +212,7 @@ def fit(spark: SparkSession, pages: int = 300, trees: int = 15, depth: int = 5)
     """Trees fitted on labelled layouts; a node's label says whether main text lies in it."""
     rows = []
     for html in training_pages(pages):
-        nodes = parse(html)
+        nodes = parse(html, labelled=True)
         label = [x.label if not x.tag else 0 for x in nodes]
         for k in range(len(nodes) - 1, 0, -1):
             label[nodes[k].parent] |= label[k]

@@ -70,6 +70,12 @@ def test_pages_without_optional_tags(spark):
     assert not {"T", 'var a="'} & {x for r in found for x in r.text.split("\n\n")}
 
 
+def test_pages_may_use_the_label_attribute(spark):
+    pages = [PAGE, PAGE.replace('<div class="post-content">', '<div class="post-content" data-main="app">')]
+    plain, marked = page_text.extract(spark.createDataFrame([(x,) for x in pages], "html string")).collect()
+    assert "data-main" in marked.html and marked.text == plain.text != ""
+
+
 def test_formulas_stay_in_their_line():
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x{=}2</annotation></semantics></math>"
     nodes = page_text.parse(f"<p>If {formula}, stop.</p>")
