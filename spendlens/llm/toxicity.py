@@ -24,7 +24,7 @@ from spendlens.llm import words
 from spendlens.llm.labelled import labelled_sample
 
 #: Labelled documents that the model is fitted on at most.
-SAMPLE_ROWS = 5_000
+SAMPLE_ROWS = 8_000
 #: Lengths in bytes of the word beginnings that are features.
 PREFIXES = (4, 5, 6, 7, 8)
 #: Severity grades: none, then by how many marked words a toxic document has.

@@ -233,6 +233,15 @@ def test_classifiers_on_held_out_labels(spark, data_root, label):
     assert sum(r.found == bool(r[1]) for r in rows) >= 0.93 * len(rows)
 
 
+def test_rare_toxic_words_are_learned(spark):
+    # Made-up words; each occurs in three of 7,500 labelled documents.
+    texts = [f"{'abcde'[k % 5] * 9} it is" if k < 15 else f"it is day{k % 50}" for k in range(7500)]
+    docs = frame(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") < 15).alias("toxic"))
+    found = toxicity.score_toxicity(docs, labels).where("toxic")
+    assert sorted(r.doc_id for r in found.collect()) == list(range(15))
+
+
 def test_classifiers_without_labels_and_on_odd_texts(spark):
     docs, labels = frame(spark, ODD_TEXTS), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert not any(r.toxic for r in toxicity.score_toxicity(docs, labels).collect())
