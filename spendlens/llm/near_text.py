@@ -37,8 +37,6 @@ BANDS, BAND_VALUES = 40, 6
 BATCH = 24
 #: Shingles of the sets that one task compares at most, besides a single larger set.
 TASK_SHINGLES = 8_000_000
-#: The ids of clustered documents are broadcast up to this number, and joined by a shuffle beyond it.
-BROADCAST_IDS = 2_000_000
 
 _DRAWS = np.random.default_rng(7).integers(0, 1 << 32, (2, BANDS * BAND_VALUES), dtype=np.uint64).astype(np.uint32)
 _FACTORS, _TERMS = _DRAWS[0] | np.uint32(1), _DRAWS[1]
@@ -209,8 +207,6 @@ def near_duplicates(
     )
     tiles = F.when(F.col("parts") <= 1, F.array(F.lit(0))).otherwise(F.array_compact(other))
     placed = sized.join(totals, "component").withColumn("part", part).select("id", F.col("component").alias("cluster"), tiles.alias("tiles"))
-    if sized.count() <= BROADCAST_IDS:
-        placed = F.broadcast(placed)
     sets = _with_sets(texts.join(placed, "id").select("id", "text", "cluster", "tiles"), shingle_words)
     links = _verified(sets.select("id", "set", "cluster", F.explode("tiles").alias("tile")), percent, miss)
 

@@ -122,6 +122,23 @@ def test_near_duplicates_equal_brute_force(spark, task_shingles):
     assert all(r.kept == (r.component_id == r.doc_id) for r in rows)
 
 
+def test_ids_are_broadcast_only_within_the_size_limit(spark, monkeypatch):
+    plans, with_sets = [], near_text._with_sets
+
+    def noted(docs, size):
+        plans.append(docs._jdf.queryExecution().toString())
+        return with_sets(docs, size)
+
+    monkeypatch.setattr(near_text, "_with_sets", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert near_text.near_duplicates(frame(spark, ["a b c d e f", "a b c d e f g"])).count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 1 and "Join" in plans[0] and "BroadcastHashJoin" not in plans[0]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_text.near_duplicates(frame(spark, [])).count() == 0
 
