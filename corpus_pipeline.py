@@ -9,6 +9,7 @@ it back for the next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.llm import host_rules, near_text, packing, toxicity
 from spendlens.llm.queries import tokenizer_file
@@ -16,9 +17,12 @@ from spendlens.llm.tables import RunTables
 from spendlens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that were not rejected; those without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, as ids can be missing or shared.
+
+    The numbers depend on how rows are read, so they are written down once.
+    """
+    return RunTables(spark, "numbered_rows").keep(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,12 +33,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules for texts and hosts."""
-    return _without(docs, host_rules.judge(docs).where("not kept"))
+    rows = _numbered(spark, docs)
+    kept = host_rules.judge(rows, doc_id="_row").where("kept")
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, near_text.near_duplicates(docs).where("not kept"))
+    """One row of each group of near duplicates: the one of the smallest id."""
+    rows = _numbered(spark, docs)
+    groups = near_text.near_duplicates(rows, doc_id="_row").select("_row", "component_id")
+    # Rows without an id come last; equal ids are told apart by their texts.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    kept = rows.select("_row", order.alias("order")).join(groups, "_row").groupBy("component_id").agg(F.min("order").alias("order"))
+    return rows.join(kept.select("order._row"), "_row", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

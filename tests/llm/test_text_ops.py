@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+import corpus_pipeline
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -170,6 +171,16 @@ def test_host_rules_measures_and_verdicts(spark):
     assert host_rules.judge(frame(spark, [])).count() == 0
 
 
+def test_stages_judge_each_row_by_itself(spark):
+    good, other = (" ".join(f"{start}{k}" for k in range(60)) for start in ("word", "text"))
+    rows = [(1, good), (1, good), (2, "too short"), (2, other), (None, "too short"), (None, good), (0, good + " end")]
+    docs = spark.createDataFrame([(k, text, "host") for k, text in rows], "doc_id bigint, text string, source string")
+    passed = corpus_pipeline.drop_low_quality(spark, docs, "")
+    assert sorted(r.text for r in passed.collect()) == sorted(text for _, text in rows if text != "too short")
+    left = corpus_pipeline.drop_near_duplicates(spark, passed, "")
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(0, good + " end"), (2, other)]
+
+
 def test_packing_keeps_every_token_once(spark):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     rows = packing.pack(frame(spark, ODD_TEXTS), tokenizer_file("byte_bpe_50k.json"), capacity=64).collect()
