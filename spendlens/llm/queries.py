@@ -1,14 +1,15 @@
 """Every operation over the tables of a folder, as functions of ``(spark, tables_dir)``.
 
 The tables are ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id,
-quality, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding, label). Vocabulary files are read from the folder in the
+quality, toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
+embedding, label) and ``benchmark`` (item_id, text). Vocabulary files are read from the folder in the
 environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from spendlens.llm import (
     bpe,
     host_rules,
+    merkle,
     near_text,
     near_vectors,
     packing,
     page_text,
     quality_model,
+    repeated_text,
     subword_lm,
+    term_search,
     toxicity,
     url_filter,
 )
@@ -107,3 +111,34 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep or reject every document by its own measures and by its host's record."""
     return host_rules.judge(read_table(spark, tables_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hash and proof of every document, and whether the proof still holds after some texts were lower-cased."""
+    docs = read_table(spark, tables_dir, "documents")
+    fields, text = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")], F.col("text")
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    found = F.when(crc32_of_id() % 3 == 0, merkle.row_hash(*fields, lowered))
+    proved = merkle.manifest(docs, merkle.row_hash(*fields, text), tree="lang", order="doc_id", carry={"found": found})
+    folded = merkle.fold(F.coalesce("found", "leaf"), F.col("proof"))
+    proved = proved.withColumns({"proof_sha256": merkle.proof_hash(F.col("proof")), "folded_root": folded})
+    columns = ["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root"]
+    return proved.select(*columns, (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def without_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur elsewhere too; sizes and a digest of what is kept."""
+    cut = repeated_text.remove_repeated(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    return term_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
