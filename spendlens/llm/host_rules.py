@@ -91,6 +91,7 @@ def judge(
     min_words: int = 50,
     max_repeated_percent: int = 50,
     max_host_rate: float = 0.3,
+    carry: str | None = None,
 ) -> DataFrame:
     """One row per document: its id, the measures, ``base_failed``, ``signs``, ``host_rate`` and ``kept``.
 
@@ -101,12 +102,14 @@ def judge(
     under 2 or over 15 characters long on average, or over a quarter of the
     words are in repeated runs. ``kept`` is false if a base rule failed, or if
     there is a sign and the host's shrunk rate is over ``max_host_rate``. Null
-    texts have no words and fail; documents without a host share one.
+    texts have no words and fail; documents without a host share one. With
+    ``carry``, a column of this name holds each document's whole row.
     """
     tables = RunTables(docs.sparkSession, "host_rules")
     body = F.coalesce(F.col(text), F.lit(""))
-    measured = docs.select(F.col(doc_id).alias("_id"), F.col(host).alias("_host"), body.alias("_text"))
-    measured = measured.select("_id", "_host", *[column.alias(name) for name, column in measures(F.col("_text")).items()])
+    whole = [F.struct("*").alias("_row")] if carry else []
+    measured = docs.select(F.col(doc_id).alias("_id"), F.col(host).alias("_host"), body.alias("_text"), *whole)
+    measured = measured.select(*[c for c in measured.columns if c != "_text"], *[column.alias(name) for name, column in measures(F.col("_text")).items()])
     n, repeated = F.col("n_words"), F.col("n_repeat_words")
     letters = F.col("word_chars")
     signs = [
@@ -143,4 +146,4 @@ def judge(
     joined = measured.alias("m").join(verdicts.alias("v"), same_host)
     kept = ~F.col("base_failed") & ((F.col("signs") == 0) | (F.col("host_rate") <= max_host_rate))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return joined.select(F.col("_id").alias(doc_id), *counts, "base_failed", "signs", "host_rate", kept.alias("kept"))
+    return joined.select(F.col("_id").alias(doc_id), *counts, "base_failed", "signs", "host_rate", kept.alias("kept"), *([F.col("_row").alias(carry)] if carry else []))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import words
 from spendlens.llm.components import components
+from spendlens.llm.row_filter import possible
 from spendlens.llm.tables import RunTables
 
 #: 40 bands of 6 values: a pair of similarity 0.8 shares no band with probability 5e-6.
@@ -207,7 +208,7 @@ def near_duplicates(
     )
     tiles = F.when(F.col("parts") <= 1, F.array(F.lit(0))).otherwise(F.array_compact(other))
     placed = sized.join(totals, "component").withColumn("part", part).select("id", F.col("component").alias("cluster"), tiles.alias("tiles"))
-    sets = _with_sets(texts.join(placed, "id").select("id", "text", "cluster", "tiles"), shingle_words)
+    sets = _with_sets(possible(texts, ["id"], placed).join(placed, "id").select("id", "text", "cluster", "tiles"), shingle_words)
     links = _verified(sets.select("id", "set", "cluster", F.explode("tiles").alias("tile")), percent, miss)
 
     joined = components(links, tables).withColumnRenamed("node", "representative")

@@ -31,3 +31,10 @@ def flag_possible(rows: DataFrame, keys: list[str], found: DataFrame, flag: str)
 def possible(rows: DataFrame, keys: list[str], found: DataFrame) -> DataFrame:
     """``rows`` without those that surely have no match in ``found``."""
     return flag_possible(rows, keys, found, "_possible").where("_possible").drop("_possible")
+
+
+def without(rows: DataFrame, keys: list[str], found: DataFrame) -> DataFrame:
+    """``rows`` without a match in ``found``; only those that may have one are shuffled."""
+    flagged = flag_possible(rows, keys, found, "_possible")
+    rest = flagged.where("_possible").join(found.select(*keys), keys, "left_anti").select(rows.columns)
+    return flagged.where("not _possible").select(rows.columns).union(rest)

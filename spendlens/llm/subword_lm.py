@@ -140,12 +140,16 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             train = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for first, count, found in words.slices(batch.column(0), 16 << 20):
+            parts = []
+            for first, count, found in words.slices(batch.column(0)):
                 _, chosen, back = np.unique(found.hashes, return_index=True, return_inverse=True)
                 in_train = np.repeat(train[first : first + count], np.diff(found.bounds))
                 n_train = np.bincount(back, in_train, len(chosen)).astype(np.int64)
                 columns = [pa.array(found.hashes[chosen].view(np.int64)), found.texts(chosen).cast(pa.string()), pa.array(n_train)]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "word", "n_train"])
+                parts.append(pa.table(columns, names=["key", "word", "n_train"]))
+            if parts:
+                merged = pa.concat_tables(parts).group_by(["key", "word"]).aggregate([("n_train", "sum")])
+                yield from merged.rename_columns(["key", "word", "n_train"]).to_batches()
 
     rows = docs.select("text", "train").mapInArrow(counted, "key bigint, word string, n_train bigint")
     return rows.groupBy("key", "word").agg(F.sum("n_train").alias("n_train"))

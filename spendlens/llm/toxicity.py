@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import words
 from spendlens.llm.labelled import labelled_sample
+from spendlens.llm.tables import RunTables
 
 #: Labelled documents that the model is fitted on at most.
 SAMPLE_ROWS = 8_000
@@ -67,53 +68,58 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -500, 500)))
 
 
-def marked_features(
-    sets: list[np.ndarray], toxic: np.ndarray, least: int = 3, share: float = 0.02, odds: float = 8.0
-) -> np.ndarray:
-    """Features ``odds`` times as frequent in toxic documents as elsewhere.
+def marked_features(sample: DataFrame, least: int = 3, share: float = 0.02, odds: float = 8.0) -> np.ndarray:
+    """Sorted features ``odds`` times as frequent in toxic documents as elsewhere.
 
-    They must occur in ``least`` toxic documents and in this ``share`` of
-    them, which leaves out words that only copies of one document repeat.
+    ``sample`` has (text, label). Features must occur in ``least`` toxic
+    documents and in this ``share`` of them, which leaves out words that only
+    copies of one document repeat, and bounds how many there can be.
     """
-    least = max(least, int(share * toxic.sum()))
-    bad = np.concatenate([s for s, t in zip(sets, toxic) if t] or [np.zeros(0, np.uint64)])
-    features, in_bad = np.unique(bad, return_counts=True)
-    features, in_bad = features[in_bad >= least], in_bad[in_bad >= least]
-    in_good = np.zeros(len(features), int)
-    for found in (s for s, t in zip(sets, toxic) if not t):
-        at = np.minimum(np.searchsorted(found, features), max(0, len(found) - 1))
-        in_good += found[at] == features if len(found) else 0
-    share_bad, share_good = in_bad / max(1, toxic.sum()), (in_good + 0.5) / max(1, (~toxic).sum())
-    return features[share_bad >= odds * share_good]
-
-
-def fit(sets: list[np.ndarray], toxic: np.ndarray, steps: int = 400, decay: float = 1e-4) -> SeverityModel:
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column(1).to_numpy() > 0
+            sets = list(text_features(batch.column(0)))
+            found, place = np.unique(np.concatenate(sets), return_inverse=True)
+            bad = np.bincount(place, np.repeat(toxic, [len(s) for s in sets]), len(found)).astype(np.int64)
+            good = np.bincount(place, minlength=len(found)) - bad
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(bad), pa.array(good)], ["feature", "bad", "good"])
+
+    n_bad, n_good = sample.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") <= 0)).first()
+    counts = sample.select("text", "label").mapInArrow(count, "feature bigint, bad bigint, good bigint")
+    sums = counts.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    marked = sums.where(F.col("bad") >= max(least, int(share * n_bad))).where(
+        F.col("bad") / max(1, n_bad) >= odds * (F.col("good") + 0.5) / max(1, n_good)
+    )
+    return np.sort(marked.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
+
+
+def fit(features: np.ndarray, found: list[np.ndarray], toxic: np.ndarray, steps: int = 400, decay: float = 1e-4) -> SeverityModel:
     """Fit weights and thresholds by gradient steps on the likelihood of the grades.
 
-    Labels only say toxic or not. Toxic documents are graded by their number of
-    marked features, so severity follows how much of a text is abusive.
+    ``found`` holds which of the ``features`` each document has. Labels only
+    say toxic or not. Toxic documents are graded by their number of marked
+    features, so severity follows how much of a text is abusive.
     """
     grades = len(GRADE_WORDS)
-    features = marked_features(sets, toxic)
     thresholds = np.arange(1.0, grades + 1)
     if not len(features):
         return SeverityModel(features, np.zeros(0), np.full(grades, 10.0))
-    found = [np.flatnonzero(np.isin(features, s, assume_unique=True)) for s in sets]
     marks = np.array([len(f) for f in found])
     grade = np.where(toxic, np.maximum(1, np.searchsorted(GRADE_WORDS, marks, "right")), 0)
-    column, row = np.concatenate(found), np.repeat(np.arange(len(sets)), marks)
+    column, row = np.concatenate(found), np.repeat(np.arange(len(found)), marks)
     weights = np.full(len(features), 0.5)
     state = np.zeros(len(weights) + grades)
     for _ in range(steps):
-        score = np.bincount(row, weights[column], len(sets))
+        score = np.bincount(row, weights[column], len(found))
         above = 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -500, 500)))
-        inside = np.hstack([np.ones((len(sets), 1)), above, np.zeros((len(sets), 1))])
+        inside = np.hstack([np.ones((len(found), 1)), above, np.zeros((len(found), 1))])
         share = np.take_along_axis(inside, grade[:, None], 1) - np.take_along_axis(inside, grade[:, None] + 1, 1)
         slope = above * (1 - above) / np.maximum(share, 1e-9)
         # Only the two thresholds around a document's grade enter its likelihood.
         pull = slope * ((np.arange(grades) == grade[:, None] - 1) * 1.0 - (np.arange(grades) == grade[:, None]))
         step = np.concatenate(
-            [np.bincount(column, pull.sum(1)[row], len(weights)) / len(sets) - decay * weights, -pull.sum(0) / len(sets)]
+            [np.bincount(column, pull.sum(1)[row], len(weights)) / len(found) - decay * weights, -pull.sum(0) / len(found)]
         )
         state += step**2
         step = 0.3 * step / np.sqrt(state + 1e-12)
@@ -121,14 +127,16 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, steps: int = 400, decay: floa
     return SeverityModel(features, weights, thresholds)
 
 
-def _sample_features(sample: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features_of(sample: DataFrame, features: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Which of the ``features`` each document of the sample has, and whether it is toxic."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in text_features(batch.column(0))], pa.binary())
-            yield pa.RecordBatch.from_arrays([sets, batch.column(1)], names=["features", "label"])
+            found = [np.flatnonzero(np.isin(features, s, assume_unique=True)) for s in text_features(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64())), batch.column(1)], names=["found", "label"])
 
-    rows = sample.select("text", "label").mapInArrow(made, "features binary, label int").toArrow()
-    return [np.frombuffer(x.as_py(), np.uint64) for x in rows["features"]], rows["label"].to_numpy() > 0
+    rows = sample.select("text", "label").mapInArrow(find, "found array<bigint>, label int").toArrow()
+    return [x.values.to_numpy() for x in rows["found"]], rows["label"].to_numpy() > 0
 
 
 def score_toxicity(
@@ -143,7 +151,9 @@ def score_toxicity(
     toxic) and their documents; without toxic ones among them, none is found.
     Columns of these names are replaced; all others are kept.
     """
-    model = fit(*_sample_features(labelled_sample(docs, labels, "toxic", sample_rows)))
+    sample = RunTables(docs.sparkSession, "toxicity").keep(labelled_sample(docs, labels, "toxic", sample_rows))
+    features = marked_features(sample)
+    model = fit(features, *_features_of(sample, features))
 
     @F.arrow_udf("severity double, p_toxic double")
     def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -137,7 +137,7 @@ def test_ids_are_broadcast_only_within_the_size_limit(spark, monkeypatch):
         assert near_text.near_duplicates(frame(spark, ["a b c d e f", "a b c d e f g"])).count() == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert len(plans) == 1 and "Join" in plans[0] and "BroadcastHashJoin" not in plans[0]
+    assert len(plans) == 1 and "Join" in plans[0] and "BroadcastHashJoin [id#" not in plans[0]
 
 
 def test_near_duplicates_of_nothing(spark):
