@@ -8,6 +8,7 @@ mostly share their key, so a document falls into pieces, each standing for the
 strings that it holds. Only pieces whose key occurs again can hold a repeated
 string. Different pieces of one key are sorted together by their suffixes, and
 ``suffixes`` finds what they share; equal pieces are entered once and marked.
+Where all pieces of a key are equal, there is nothing left to compare.
 
 A key with very many different pieces would not fit one task. Their strings
 are counted one by one instead, by hashes of the whole string.
@@ -20,7 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.row_filter import flag_possible, possible
@@ -33,9 +34,9 @@ GRAM = 70
 STRINGS = 130
 _PLACE = np.uint64(21)
 #: Strings are hashed for so many starts at a time, however long texts are.
-SECTION = 1 << 20
+SECTION = 1 << 16
 #: Pieces are sorted in batches of about this many bytes.
-BATCH = 1 << 18
+BATCH = 1 << 17
 
 _BASE = 0xD1342543DE82EF95
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -52,7 +53,7 @@ class _Hashes:
     """Hashes of any span of some bytes."""
 
     def __init__(self, data: np.ndarray) -> None:
-        size = SECTION << max(0, int(len(data)).bit_length() - 20)
+        size = 1 << max(17, len(data).bit_length())
         self.down = _powers(pow(_BASE, -1, 1 << 64), size + 1)
         self.sums = np.concatenate(([np.uint64(0)], np.cumsum(_VALUES[data] * _powers(_BASE, size + 1)[: len(data)])))
 
@@ -67,7 +68,6 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tupl
     of their key is in more than one place.
     """
     gram = min(GRAM, length)
-    last = np.repeat(offsets[1:] - length, np.diff(offsets))  # the last start in each position's text
     for base in range(0, len(data) - length + 1, SECTION):
         part = data[base : base + SECTION + length - 1]
         hashes = _Hashes(part)
@@ -82,11 +82,13 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tupl
         at = (least & ((np.uint64(1) << _PLACE) - np.uint64(1))).astype(np.int64)
         least, n = grams[at], len(least)
         moves = np.concatenate(([0], np.cumsum(at[1:] != at[:-1])))
-        inside = np.arange(base, base + n) <= last[base : base + n]
+        begins = np.searchsorted(offsets, [base, base + n], "right")
+        bounds = np.clip(offsets[begins[0] - 1 : begins[1] + 1], base, base + n)
+        # Whether a string from each position ends in the same text.
+        inside = np.arange(base, base + n) <= np.repeat(offsets[begins[0] : begins[1] + 1] - length, np.diff(bounds))
         new = np.ones(n + 1, bool)
         new[1:n] = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])
-        starts = offsets[(offsets >= base) & (offsets < base + n)] - base
-        new[starts] = True
+        new[bounds[:-1] - base] = True
         first = np.flatnonzero(new)
         size = np.diff(first)
         first, size = first[:-1][inside[first[:-1]]], size[inside[first[:-1]]]
@@ -219,27 +221,34 @@ def remove_repeated(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
     )
     place = ["id", "mark"]
     pieces = tables.keep(_cut(texts.where(F.octet_length("text") >= length), length))
-    shared = pieces.groupBy("key").agg(F.sum(F.col("twice").cast("int") + 1).alias("places")).where("places > 1")
-    pieces = tables.keep(pieces.join(shared, "key", "left_semi"))
+    differ = (F.min("hash") < F.max("hash")) | F.max("twice")
+    shared = pieces.groupBy("key").agg(F.sum(F.col("twice").cast("int") + 1).alias("places"), differ.alias("differ"))
+    pieces = tables.keep(pieces.join(shared.where("places > 1").select("key", "differ"), "key"))
 
     one = F.min(F.struct("id", "mark", "first", "n")).alias("one")
-    different = tables.keep(pieces.groupBy("key", "hash").agg(one, (F.count("*") > 1).alias("copied")))
+    different = tables.keep(pieces.where("differ").groupBy("key", "hash").agg(one, (F.count("*") > 1).alias("copied")))
     most = (MOST - BATCH) // (STRINGS + length)
-    crowded = different.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > most).select("key", F.lit(True).alias("crowded"))
-    entry = F.struct("key", "hash", "copied", F.coalesce("crowded", F.lit(False)).alias("crowded"), "one.first", "one.n")
-    entries = different.join(crowded, "key", "left").groupBy("one.id", "one.mark").agg(F.collect_list(entry).alias("entries"))
-    sources = possible(texts, place, different.select("one.id", "one.mark")).select(*place, F.col("text").cast("binary").alias("body")).join(entries, place)
+    crowded = tables.keep(different.groupBy("key").agg(F.count("*").alias("pieces")).where(F.col("pieces") > most).select("key"))
 
-    def with_body(e):
-        span = F.substring("body", (e["first"] + 1).cast("int"), e["n"] + (length - 1))
-        return F.struct(e["key"].alias("key"), e["hash"].alias("hash"), e["copied"].alias("copied"), e["crowded"].alias("crowded"), span.alias("body"))
+    def with_bodies(of: DataFrame) -> DataFrame:
+        entries = of.groupBy("one.id", "one.mark").agg(F.collect_list(F.struct("key", "hash", "copied", "one.first", "one.n")).alias("entries"))
+        sources = possible(texts, place, of.select("one.id", "one.mark")).select(*place, F.col("text").cast("binary").alias("body"))
 
-    bodies = tables.keep(sources.select(F.inline(F.transform("entries", with_body))))
-    found = _shared(bodies.where("not crowded"), length).union(_counted(bodies.where("crowded"), length, tables))
+        def entry(e: Column) -> Column:
+            span = F.substring("body", (e["first"] + 1).cast("int"), e["n"] + (length - 1))
+            return F.struct(*[e[name].alias(name) for name in ("key", "hash", "copied")], span.alias("body"))
 
+        return sources.join(entries, place).select(F.inline(F.transform("entries", entry)))
+
+    found = _shared(with_bodies(different.join(crowded, "key", "left_anti")), length)
+    if not crowded.isEmpty():
+        found = found.union(_counted(with_bodies(different.join(crowded, "key", "left_semi")), length, tables))
+    found = pieces.where("differ").join(found.toDF("key", "hash", "from", "to"), ["key", "hash"])
+    # A key with one piece that is never cut short: every string in it repeats.
+    alone = pieces.where("not differ").withColumns({"from": F.lit(0), "to": F.col("n") + (length - 1)})
     run = F.struct((F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
-    found = found.toDF("key", "hash", "from", "to")
-    runs = tables.keep(pieces.join(found, ["key", "hash"]).groupBy(*place).agg(F.collect_set(run).alias("runs")))
+    found = found.select(*place, run.alias("run")).union(alone.select(*place, run.alias("run")))
+    runs = tables.keep(found.groupBy(*place).agg(F.collect_set("run").alias("runs")))
     flagged = flag_possible(texts, place, runs, "touched").withColumn("body", F.col("text").cast("binary"))
     touched = flagged.where("touched").join(runs, place, "left")
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
