@@ -9,10 +9,16 @@ body that is null, empty, not JSON or not a JSON object gives null fields.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.functions.binding import let
+from spendlens.functions.json_text import split_document
+
 # Shapes of JSON scalars, used to tell a non-object value from broken text.
 _JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|-?Infinity"
 _JSON_STRING = r'"([^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
@@ -28,6 +34,9 @@ def body_text(value: Column | str) -> Column:
     return _col(value).cast("string")
 
 
+_PARTS = pa.struct([("accepted", pa.bool_()), ("key", pa.string()), ("value", pa.string())])
+
+
 # Options of every decoder.  Stating them also keeps the optimizer from
 # splitting one decode into a separate parse per extracted field.
 DECODE_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
@@ -41,16 +50,22 @@ def _only_document(text: Column, schema: T.DataType) -> Column:
     one element.
     """
     text = F.when(F.is_valid_utf8(text), text)
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), DECODE_OPTIONS)
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), DECODE_OPTIONS)
+    return let(parsed, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
 
 
 def decode_fields(text: Column | str, schema: T.StructType) -> Column:
-    """Struct of the named fields of a JSON object body (see module doc).
+    """Struct of the named fields of a JSON object body (see module doc)."""
+    return _only_document(_col(text), schema)
 
-    The body is parsed once per message however many fields are taken.
+
+def decoded_columns(text: Column | str, schema: T.StructType, columns: Callable[[Column], list[Column]]) -> Column:
+    """Named ``columns`` of the struct that ``decode_fields`` gives, to be selected.
+
+    The body is parsed once per message, however many columns use it and
+    wherever later filters on them end up.
     """
-    return _only_document(_col(text), schema)
+    return F.inline(F.transform(F.array(decode_fields(text, schema)), lambda fields: F.struct(*columns(fields))))
 
 
 def as_object(text: Column | str) -> Column:
@@ -89,14 +104,20 @@ def encode_json(*cols: Column) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def document_key(text: Column | str) -> Column:
-    """Top-level ``key`` field of a JSON object body as text: a string as it
-    is, a number, object or array as compact JSON; null when absent or null."""
-    return F.call_function("try_variant_get", F.call_function("try_parse_json", _col(text)), F.lit("$.key"), F.lit("string"))
+def document_parts(text: Column | str) -> Column:
+    """Struct (accepted, key, value) of a JSON document.
+
+    accepted is true for JSON objects; otherwise key and value are null. key
+    is the top-level ``key`` field as text: a string as it is, a number, object
+    or array as its JSON text without spaces, null when absent or null. value
+    is the document without that field, and otherwise as it was written:
+    numbers, the order of fields and repeated names stay. Built-in JSON
+    functions would write all of these anew.
+    """
 
+    @F.arrow_udf("accepted boolean, key string, value string")
+    def split(texts: pa.Array) -> pa.Array:
+        parts = [split_document(text) for text in texts.to_pylist()]
+        return pa.array([dict(zip(("accepted", "key", "value"), part)) for part in parts], _PARTS)
 
-def document_without_key(text: Column | str) -> Column:
-    """The JSON object body with its top-level ``key`` field removed, as
-    compact JSON text; null when the body is not a JSON object."""
-    fields = F.call_function("try_parse_json", _col(text)).try_cast("map<string,variant>")
-    return F.to_json(F.map_filter(fields, lambda k, v: k != F.lit("key")))
+    return split(_col(text))

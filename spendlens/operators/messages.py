@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.functions.binding import let
 from spendlens.functions.json_codec import (
     as_object,
     body_problem,
     body_text,
     decode_fields,
-    document_key,
-    document_without_key,
+    decoded_columns,
+    document_parts,
     encode_json,
 )
 from spendlens.functions.parsing import INTEGER_SHAPE, amount_value, blank_to_null, fold_text, parse_age, strict_date, utc_date
@@ -47,27 +48,26 @@ def decoded_transactions(log: DataFrame, keep: list[str] | None = None, with_obj
     tells JSON objects from other bodies.
     """
     text = body_text("value")
-    fields = decode_fields(text, TRANSACTION_MESSAGE)
-    cols = [F.col(c) for c in (keep or [])]
-    cols += [fields[src].alias(dst) for src, dst in TRANSACTION_NAMES.items() if dst != "amount"]
-    # The parser reads a quoted "NaN" or "Infinity" as a number too.
-    amount = fields[_AMOUNT]
-    quoted = (F.isnan(amount) | (F.abs(amount) == float("inf"))) & text.rlike(rf'"{_AMOUNT}"\s*:\s*"')
-    cols.insert(len(keep or []) + 2, F.when(~F.coalesce(quoted, F.lit(False)), amount).alias("amount"))
-    if with_object_flag:
-        cols.append(fields.isNotNull().alias("is_object"))
-    return on_topic(log, TRANSACTION_TOPIC).select(*cols)
+
+    def columns(fields: Column) -> list[Column]:
+        # The parser reads a quoted "NaN" or "Infinity" as a number too.
+        amount = fields[_AMOUNT]
+        quoted = (F.isnan(amount) | (F.abs(amount) == float("inf"))) & text.rlike(rf'"{_AMOUNT}"\s*:\s*"')
+        read = {source: fields[source] for source in TRANSACTION_NAMES} | {_AMOUNT: F.when(~F.coalesce(quoted, F.lit(False)), amount)}
+        flag = [fields.isNotNull().alias("is_object")] if with_object_flag else []
+        return [read[source].alias(name) for source, name in TRANSACTION_NAMES.items()] + flag
+
+    return on_topic(log, TRANSACTION_TOPIC).select(*(keep or []), decoded_columns(text, TRANSACTION_MESSAGE, columns))
 
 
 def decoded_customers(log: DataFrame, keep: list[str] | None = None, with_object_flag: bool = False) -> DataFrame:
     """Customer topic messages decoded to the five customer fields."""
-    text = body_text("value")
-    fields = decode_fields(text, CUSTOMER_MESSAGE)
-    cols = [F.col(c) for c in (keep or [])]
-    cols += [fields[src].alias(dst) for src, dst in CUSTOMER_NAMES.items()]
-    if with_object_flag:
-        cols.append(fields.isNotNull().alias("is_object"))
-    return on_topic(log, CUSTOMER_TOPIC).select(*cols)
+
+    def columns(fields: Column) -> list[Column]:
+        flag = [fields.isNotNull().alias("is_object")] if with_object_flag else []
+        return [fields[source].alias(name) for source, name in CUSTOMER_NAMES.items()] + flag
+
+    return on_topic(log, CUSTOMER_TOPIC).select(*(keep or []), decoded_columns(body_text("value"), CUSTOMER_MESSAGE, columns))
 
 
 def malformed_messages(log: DataFrame) -> DataFrame:
@@ -228,16 +228,8 @@ def json_documents(requests: DataFrame) -> DataFrame:
     accepted is true for JSON objects.  key is the top-level key field as
     text, value the object without it; both are null for rejected bodies.
     """
-    text = F.col("body")
-    value = document_without_key(text)
-    accepted = value.isNotNull()
-    return requests.select(
-        "request_id",
-        "topic",
-        F.when(accepted, document_key(text)).alias("key"),
-        value.alias("value"),
-        accepted.alias("accepted"),
-    )
+    parts = requests.select("request_id", "topic", document_parts("body").alias("parts"))
+    return parts.select("request_id", "topic", "parts.key", "parts.value", "parts.accepted")
 
 
 def missing_messages(customer_rows: DataFrame, transaction_rows: DataFrame, log: DataFrame) -> DataFrame:
@@ -277,8 +269,11 @@ def transaction_problems(value: str = "value") -> Column:
     def problem(check: str, field: str | None) -> Column:
         return F.struct(F.lit(check).alias("check_name"), F.lit(field).cast("string").alias("field"))
 
-    fields = as_object(body_text(value))
-    absent = [F.when(~F.map_contains_key(fields, name), problem("required_column", name)) for name in TRANSACTION_REQUIRED]
-    date = F.try_element_at(fields, F.lit("data"))
-    bad_date = F.when(F.map_contains_key(fields, "data") & strict_date(date).isNull(), problem("valid_date", "data"))
-    return F.when(fields.isNull(), F.array(problem("json_object", None))).otherwise(F.array_compact(F.array(*absent, bad_date)))
+
+    def problems(fields: Column) -> Column:
+        absent = [F.when(~F.map_contains_key(fields, name), problem("required_column", name)) for name in TRANSACTION_REQUIRED]
+        date = F.try_element_at(fields, F.lit("data"))
+        bad_date = F.when(F.map_contains_key(fields, "data") & strict_date(date).isNull(), problem("valid_date", "data"))
+        return F.when(fields.isNull(), F.array(problem("json_object", None))).otherwise(F.array_compact(F.array(*absent, bad_date)))
+
+    return let(as_object(body_text(value)), problems)

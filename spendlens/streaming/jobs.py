@@ -195,7 +195,10 @@ def start_ingest(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 def dead_letters(log: DataFrame) -> DataFrame:
     """Transaction messages that fail a check, for the dead-letter topic: key
     and body as they came, their position in the topic, and the ``problems``."""
-    checked = log.where(F.col("topic") == TRANSACTION_TOPIC).withColumn("problems", transaction_problems())
+    return _bad(log.where(F.col("topic") == TRANSACTION_TOPIC).withColumn("problems", transaction_problems()))
+
+
+def _bad(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("problems") > 0).withColumn("topic", F.lit(DEAD_LETTER_TOPIC))
 
 
@@ -208,13 +211,13 @@ def start_validation(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
+        checked = batch.withColumn("problems", transaction_problems()).persist()
         try:
-            good = kept.where(F.size(transaction_problems()) == 0)
+            good = checked.where(F.size("problems") == 0)
             reports.decoded_with_position(good).write.mode("overwrite").parquet(f"{job.result}/batch={batch_id}")
-            dead_letters(kept).write.mode("overwrite").parquet(f"{job.dead_letters}/batch={batch_id}")
+            _bad(checked).write.mode("overwrite").parquet(f"{job.dead_letters}/batch={batch_id}")
         finally:
-            kept.unpersist()
+            checked.unpersist()
 
     return start_foreach(job.stream(spark), write, job.checkpoint(), "validate_transaction_stream", job.trigger)
 
