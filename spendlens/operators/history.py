@@ -59,7 +59,7 @@ def customer_retention(transaction_rows: DataFrame) -> DataFrame:
     return counted.select("cohort_month", "month_number", size.alias("cohort_size"), "active_customers", "total_amount")
 
 
-def _runs(messages: DataFrame, *by: str) -> DataFrame:
+def successive_runs(messages: DataFrame, *by: str) -> DataFrame:
     """Successive messages of a group with equal ``fields``, each run as one row."""
     in_order = Window.partitionBy(*by).orderBy("at")
     starts = (~F.col("fields").eqNullSafe(F.lag("fields").over(in_order))).cast("int")
@@ -85,7 +85,7 @@ def customer_history(log: DataFrame) -> DataFrame:
         F.struct("name", "age", "email", "state").alias("fields"),
         F.lit(1).cast("long").alias("n"),
     )
-    versions = _runs(_runs(messages, "customer_id", "day").drop("_run"), "customer_id")
+    versions = successive_runs(successive_runs(messages, "customer_id", "day").drop("_run"), "customer_id")
     in_order = Window.partitionBy("customer_id").orderBy("at")
     return versions.select(
         "customer_id",

@@ -25,6 +25,7 @@ from spendlens.schemas import CUSTOMER_TOPIC, ENVELOPE, TRANSACTION_TOPIC
 from spendlens.sources.storage import job_location, read_snapshot, run_location
 from spendlens.sources.tables import read_csv_export, read_table, write_csv_export
 from spendlens.sources.topics import TopicLog
+from spendlens.streaming import current_customers
 from spendlens.streaming import jobs as stream_jobs
 from spendlens.streaming import reports as stream_reports
 from spendlens.streaming.runner import await_all
@@ -374,6 +375,15 @@ def stream_monthly_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _snapshot(spark, job.result, empty)
 
 
+def stream_customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running monthly segments of transactions joined to the customers of
+    their time, kept current from the customer topic."""
+    job = _stream_job(spark, tables_dir, "stream_customer_enrichment")
+    await_all([current_customers.start_current_customer_reports(spark, job)])
+    empty = "year int, month int, state string, age_band string, transaction_count bigint, total_amount double"
+    return _snapshot(spark, job.result, spark.createDataFrame([], empty))
+
+
 def stream_enriched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = _stream_job(spark, tables_dir, "stream_enriched_transactions")
     customers = _customers(spark, tables_dir)
