@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.json_codec import body_text
 from spendlens.functions.parsing import amount_cents, double_cents
-from spendlens.operators import approx, enrich, history, messages, monitor, quality, reports, synthetic, vocabulary
+from spendlens.operators import approx, behaviour, enrich, history, messages, monitor, quality, reports, synthetic, vocabulary
 from spendlens.operators.prepare import typed_customers, typed_transactions, with_calendar
 from spendlens.plans import batch, replay
 from spendlens.schemas import CUSTOMER_TOPIC, ENVELOPE, TRANSACTION_TOPIC
@@ -27,6 +28,7 @@ from spendlens.sources.tables import read_csv_export, read_table, write_csv_expo
 from spendlens.sources.topics import TopicLog
 from spendlens.streaming import current_customers
 from spendlens.streaming import jobs as stream_jobs
+from spendlens.streaming import purchase_sessions as sessions
 from spendlens.streaming import reports as stream_reports
 from spendlens.streaming.runner import await_all
 
@@ -266,6 +268,29 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.customer_history(_log(spark, tables_dir))
 
 
+def category_moving_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.category_moving_spend(read_table(spark, tables_dir, TRANSACTIONS))
+
+
+def unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.unusual_amounts(read_table(spark, tables_dir, TRANSACTIONS))
+
+
+def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.categories_bought_together(read_table(spark, tables_dir, TRANSACTIONS))
+
+
+def distinct_customers_by_month_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of each month's customers, then estimate every range of
+    months from the stored summaries alone. A month that is written again
+    replaces only its own."""
+    path = job_location(spark, "monthly_buyers", tables_dir) + "/summaries"
+    summaries = behaviour.monthly_buyers(read_table(spark, tables_dir, TRANSACTIONS))
+    summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    stored = spark.read.schema(summaries.schema).parquet(path)
+    return behaviour.buyers_by_range(stored)
+
+
 def category_vocabulary_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary.category_vocabulary_mapping(read_table(spark, tables_dir, TRANSACTIONS), _log(spark, tables_dir))
 
@@ -375,6 +400,18 @@ def stream_monthly_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _snapshot(spark, job.result, empty)
 
 
+def purchase_sessions(spark: SparkSession, tables_dir: str, gap_days: int = 7) -> DataFrame:
+    """Sessions of purchases at most ``gap_days`` apart, per customer of the transaction topic."""
+    job = _stream_job(spark, tables_dir, "purchase_sessions", str(gap_days))
+    await_all([sessions.start_purchase_sessions(spark, job, gap_days)])
+    try:
+        return sessions.current_sessions(spark, job)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):  # an empty log has no batch
+            return spark.createDataFrame([], sessions.SESSIONS)
+        raise
+
+
 def stream_customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running monthly segments of transactions joined to the customers of
     their time, kept current from the customer topic."""

@@ -115,3 +115,16 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame | No
     if table is None:
         return None
     return table.where(F.col(_VERSION) == F.lit(int(version))).drop(_VERSION)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch to their own folder of the table at ``path``.
+
+    A batch that is run again after a failure replaces its rows.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by ``write_batch``, with the number of their ``batch``."""
+    return spark.read.schema(f"{schema}, batch bigint").parquet(path)

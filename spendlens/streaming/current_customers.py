@@ -24,7 +24,7 @@ from spendlens.operators.history import successive_runs
 from spendlens.operators.joins import skew_safe_join
 from spendlens.operators.messages import decoded_customers, decoded_transactions
 from spendlens.schemas import CUSTOMER_TOPIC, TRANSACTION_TOPIC
-from spendlens.sources.storage import read_version, write_snapshot
+from spendlens.sources.storage import read_batches, read_version, write_batch, write_snapshot
 from spendlens.streaming.jobs import StreamJob
 from spendlens.streaming.runner import start_foreach
 
@@ -32,8 +32,8 @@ ID = "customer_id"
 SEGMENT = ["year", "month", "state", "age_band"]
 _GROUP = [ID, "name", *SEGMENT]
 _MONEY = "decimal(38,2)"
-_PURCHASES = f"{ID} string, at timestamp, year int, month int, cents {_MONEY}, batch bigint"
-_VERSIONS = f"{ID} string, at struct<timestamp:timestamp,partition:int,offset:bigint>, fields struct<name:string,state:string,age_band:string>, n bigint, batch bigint"
+_PURCHASES = f"{ID} string, at timestamp, year int, month int, cents {_MONEY}"
+_VERSIONS = f"{ID} string, at struct<timestamp:timestamp,partition:int,offset:bigint>, fields struct<name:string,state:string,age_band:string>, n bigint"
 
 
 def _named(decoded: DataFrame) -> DataFrame:
@@ -118,13 +118,13 @@ def start_current_customer_reports(spark: SparkSession, job: StreamJob, k: int =
     """
 
     def stored(name: str, schema: str, condition: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{job.folder}/{name}").where(condition).drop("batch")
+        return read_batches(spark, f"{job.folder}/{name}", schema).where(condition).drop("batch")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         messages = batch.persist()
         try:
             for name, found in (("purchases", purchases(messages)), ("versions", versions(messages))):
-                found.write.mode("overwrite").parquet(f"{job.folder}/{name}/batch={batch_id}")
+                write_batch(found, f"{job.folder}/{name}", batch_id)
         finally:
             messages.unpersist()
         now, earlier = f"batch = {batch_id}", f"batch < {batch_id}"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,11 +57,41 @@ class StreamJob:
         return f"{self.folder}/checkpoint/{name}"
 
     def stream(self, spark: SparkSession, topics: list[str] | None = (TRANSACTION_TOPIC,)) -> DataFrame:
+        """The messages of ``topics``; fails if a file that the job has read was replaced since."""
+        if self.log.path:
+            refuse_replaced_files(spark, self.log.path, f"{self.folder}/checkpoint/*/sources/0")
         return self.log.read_stream(
             spark, list(topics) if topics else None, self.max_files_per_trigger, self.max_offsets_per_trigger
         )
 
 
+class ReplacedLogFile(RuntimeError):
+    """A file of the topic log no longer holds what a job has read from it."""
+
+
+def refuse_replaced_files(spark: SparkSession, log_path: str, read_files: str) -> None:
+    """Raise ``ReplacedLogFile`` if a file of a folder log has changed since a stream read it.
+
+    A stream knows the files that it has read by name and never looks at them
+    again, so its results would silently differ from the log. ``read_files``
+    is where checkpoints list them, with their times of change.
+    """
+    try:
+        lines = spark.read.text(read_files)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return
+        raise
+    entry = F.from_json("value", "path string, timestamp long")
+    name = F.url_decode(F.replace(entry["path"], F.lit("+"), F.lit("%2B")))
+    plain = [F.regexp_replace(path, "^([a-z0-9]+):/+", "$1:/").alias("path") for path in (name, F.col("path"))]
+    seen = lines.where(F.col("value").startswith("{")).select(plain[0], entry["timestamp"].alias("read"))
+    now = spark.read.format("binaryFile").load(log_path).select(plain[1], F.unix_millis("modificationTime").alias("changed"))
+    replaced = [row.path for row in seen.join(now, "path").where("read <> changed").select("path").distinct().limit(5).collect()]
+    if replaced:
+        raise ReplacedLogFile(f"changed since they were read: {', '.join(replaced)}; start the job in a new folder to read them again")
+
+
 def _measured_bytes(df: DataFrame) -> int:
     sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
     total = df.agg(F.coalesce(F.sum(sum(sizes[1:], sizes[0]) + F.lit(8 * len(sizes))), F.lit(0))).first()[0]

@@ -5,6 +5,7 @@ the same folder picks up new messages without losing or recounting any."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from spendlens.operators import messages
 from spendlens.operators.monitor import partition_offsets
 from spendlens.operators.prepare import typed_customers
+from spendlens.plans import replay
 from spendlens.schemas import ENVELOPE
 from spendlens.sources.storage import read_snapshot
 from spendlens.sources.topics import TopicLog
 from spendlens.streaming import jobs as sj
 from spendlens.streaming import reports as sr
+from spendlens.streaming import runner
 from spendlens.streaming.runner import await_all
 from tests import fixtures
 from tests.conftest import normalised_rows
@@ -280,3 +283,34 @@ def test_streaming_entry_job_decodes_once_and_equals_batch(spark, tmp_path):
         for name, exp in expected.items():
             got = read_snapshot(spark, results[name]).select(*exp.columns)
             assert normalised_rows(got.collect()) == normalised_rows(exp.collect()), name
+
+
+def test_a_replaced_log_file_stops_the_job(spark, tmp_path):
+    log = tmp_path / "log +é 1"
+    _write_chunks(spark, str(log), _messages(spark, 2))
+    job = sj.StreamJob(TopicLog(path=str(log)), str(tmp_path / "job"))
+    await_all([sj.start_category_metrics(spark, job)])
+    await_all([sj.start_category_metrics(spark, job)])  # nothing has changed
+    file = next(path for path in log.rglob("*.parquet"))
+    file.write_bytes(file.read_bytes())
+    os.utime(file, (1_700_000_000, 1_700_000_000))
+    with pytest.raises(sj.ReplacedLogFile, match=file.name):
+        sj.start_category_metrics(spark, job)
+
+
+def test_running_report_on_the_console(spark, tmp_path, capfd):
+    _write_chunks(spark, str(tmp_path / "log"), _messages(spark, 1))
+    report = sr.city_spend(TopicLog(path=str(tmp_path / "log")).read_stream(spark, ["transacoes"]))
+    await_all([runner.start_console(report, "console_city_spend", runner.AVAILABLE_NOW)])
+    shown = capfd.readouterr().out
+    cells = [[cell.strip() for cell in line.split("|")[1:-1]] for line in shown.splitlines() if line.startswith("|")]
+    assert ["São Paulo", "1500.02"] in cells and cells[0] == ["city", "total_amount"]
+
+
+def test_the_replay_job_publishes_and_reports(spark, tmp_path):
+    results = replay.replay_and_report(spark, fixtures.customers(spark), fixtures.transactions(spark), str(tmp_path))
+    log = TopicLog(path=f"{tmp_path}/log").read(spark)
+    assert {r.topic: r["count"] for r in log.groupBy("topic").count().collect()} == {"clientes": 6, "transacoes": 8}
+    assert {r.report: r.result_rows for r in replay.report_status(spark, results).collect()} == {
+        "stream_category_metrics": 3, "stream_city_spend": 3, "stream_top_customers": 5
+    }
