@@ -141,7 +141,11 @@ def _values(column: pa.Array, size: int) -> np.ndarray:
 
 
 def _compare(group: pa.Table, size: int, cosine: float) -> pa.Table:
-    """Of one block: every visitor's number of links, and links that connect what is connected."""
+    """Of one block: the links of its vectors, and links that connect what is connected.
+
+    A link counts for both ends. The member's other blocks count it too if it
+    visits the visitor's own cell, so only then is it left to them.
+    """
     ids = group["id"].to_numpy()
     vectors = unit(_values(group["vector"].combine_chunks(), size))
     member = group["member"].to_numpy(zero_copy_only=False)
@@ -150,7 +154,11 @@ def _compare(group: pa.Table, size: int, cosine: float) -> pa.Table:
     linked &= ids[q][:, None] != ids[a]
     some = linked.any(axis=1)
     linked, q, a = linked[some][:, linked.any(axis=0)], q[some], a[linked.any(axis=0)]
-    n_links, none = linked.sum(axis=1), np.iinfo(np.int64).max
+    visited = np.array(group["cells"].take(pa.array(a)).to_pylist(), np.int64).reshape(len(a), -1 if len(a) else 1)
+    own, place = np.unique([cells[0] for cells in group["cells"].take(pa.array(q)).to_pylist()], return_inverse=True)
+    left_to_it = np.array([(visited == cell).any(axis=1) for cell in own], bool).reshape(len(own), len(a))
+    n_links, n_back = linked.sum(axis=1), (linked & ~left_to_it[place]).sum(axis=0)
+    none = np.iinfo(np.int64).max
     least_a = ids[a]
     while len(q):
         least_q = np.minimum(ids[q], np.where(linked, least_a, none).min(axis=1))
@@ -159,7 +167,7 @@ def _compare(group: pa.Table, size: int, cosine: float) -> pa.Table:
             break
         least_a = now
     least_q = np.where(linked, least_a, none).min(axis=1) if len(q) else least_a[:0]
-    columns = [np.concatenate([ids[q], ids[a]]), np.concatenate([n_links, np.zeros(len(a), int)]), np.concatenate([least_q, least_a])]
+    columns = [np.concatenate([ids[q], ids[a]]), np.concatenate([n_links, n_back]), np.concatenate([least_q, least_a])]
     return pa.table(dict(zip(("id", "n_links", "other"), columns)))
 
 
@@ -179,7 +187,7 @@ def near_duplicates(
     Linked with nothing are vectors without an id or label, null or zero
     vectors, those with null or non-finite components, and those whose length
     differs from the most frequent one. Ids are expected to be unique; rows
-    that share one aren't linked with each other.
+    that share one aren't linked with each other. Other columns are ignored.
     """
     spark = vectors.sparkSession
     tables = RunTables(spark, "near_vectors")
@@ -200,14 +208,14 @@ def near_duplicates(
     member = visits.select("label", F.col("cells")[0].alias("cell"))
     # Blocks of a cell's members; its visitors are cut into as many, and more where they are many.
     blocks = member.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    visitors = visits.select("id", "label", F.explode("cells").alias("cell")).join(blocks, ["label", "cell"])
+    visitors = visits.select("id", "label", F.slice("cells", 1, 1).alias("cells"), F.explode("cells").alias("cell")).join(blocks, ["label", "cell"])
     crowds = visitors.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("crowds"))
     own = F.xxhash64("id")
     as_visitor = visitors.join(crowds, ["label", "cell"]).select(
-        "id", "label", "cell", F.lit(False).alias("member"), F.pmod(own, "crowds").alias("crowd"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        "id", "label", "cell", "cells", F.lit(False).alias("member"), F.pmod(own, "crowds").alias("crowd"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     )
-    as_member = visits.select("id", "label", F.col("cells")[0].alias("cell")).join(blocks, ["label", "cell"]).join(crowds, ["label", "cell"]).select(
-        "id", "label", "cell", F.lit(True).alias("member"), F.explode(F.sequence(F.lit(0), F.col("crowds") - 1)).alias("crowd"), F.pmod(own, "blocks").alias("block")
+    as_member = visits.withColumn("cell", F.col("cells")[0]).join(blocks, ["label", "cell"]).join(crowds, ["label", "cell"]).select(
+        "id", "label", "cell", "cells", F.lit(True).alias("member"), F.explode(F.sequence(F.lit(0), F.col("crowds") - 1)).alias("crowd"), F.pmod(own, "blocks").alias("block")
     )
     places = as_visitor.union(as_member.select(as_visitor.columns))
     compared = tables.keep(

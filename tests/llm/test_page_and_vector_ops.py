@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
 import xxhash
@@ -90,6 +93,26 @@ def test_no_node_is_kept_without_its_parent():
         assert all(kept[x.parent] or not k for x, k in zip(nodes[1:], kept[1:]))
 
 
+def test_kept_nodes_are_the_best_choice():
+    nodes = page_text.parse("<div><p>a</p><div><p>b</p><p>c</p></div></div><div>c<p>d</p></div>")
+    choices = [c for c in product([False, True], repeat=len(nodes)) if all(c[x.parent] or not k for x, k in zip(nodes[1:], c[1:]))]
+    for row in np.random.default_rng(1).normal(0, 2, (100, len(nodes))):
+        best = max(sum(row[1:][np.array(choice[1:])]) for choice in choices)
+        assert sum(row[1:][np.array(page_text.keep(nodes, row)[1:], bool)]) == pytest.approx(best)
+
+
+def test_links_count_for_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 0.2)
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(400, 16))
+    vectors = np.concatenate([base, base + rng.normal(0, 0.14, base.shape)])
+    frame = spark.createDataFrame([(k, v.tolist(), 0, [1]) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int, cells array<int>")
+    found = near_vectors.near_duplicates(frame, recall=0.6).collect()  # many links are found from one side only
+    group = Counter(r.component_id for r in found)
+    assert 100 < sum(r.n_links for r in found) and sum(r.n_links for r in found) % 2 == 0
+    assert all((r.n_links > 0) == (group[r.component_id] > 1) for r in found)
+
+
 def test_near_vectors_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 40)
     rng = np.random.default_rng(2)
