@@ -220,15 +220,18 @@ def remove_repeated(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
         F.col(doc_id).alias("doc"), F.coalesce(known, F.lit(0)).alias("id"), F.xxhash64(known.isNull(), body).alias("mark"), body.alias("text")
     )
     place = ["id", "mark"]
-    pieces = tables.keep(_cut(texts.where(F.octet_length("text") >= length), length))
-    differ = (F.min("hash") < F.max("hash")) | F.max("twice")
-    shared = pieces.groupBy("key").agg(F.sum(F.col("twice").cast("int") + 1).alias("places"), differ.alias("differ"))
-    pieces = tables.keep(pieces.join(shared.where("places > 1").select("key", "differ"), "key"))
+    cut, cut_path = tables.keep_at(_cut(texts.where(F.octet_length("text") >= length), length))
+    shared = cut.groupBy("key").agg(F.sum(F.col("twice").cast("int") + 1).alias("places")).where("places > 1")
+    pieces, pieces_path = tables.keep_at(cut.join(shared, "key", "left_semi"))
+    tables.drop(cut_path)
 
     one = F.min(F.struct("id", "mark", "first", "n")).alias("one")
-    different = tables.keep(pieces.where("differ").groupBy("key", "hash").agg(one, (F.count("*") > 1).alias("copied")))
-    most = (MOST - BATCH) // (STRINGS + length)
-    crowded = tables.keep(different.groupBy("key").agg(F.count("*").alias("pieces")).where(F.col("pieces") > most).select("key"))
+    different, path = tables.keep_at(pieces.groupBy("key", "hash").agg(one, (F.count("*") > 1).alias("copied"), F.max("twice").alias("twice")))
+    keys = different.groupBy("key").agg(F.count("*").alias("pieces"), F.max("twice").alias("within"))
+    different, different_path = tables.keep_at(different.drop("twice").join(keys, "key"))
+    tables.drop(path)
+    # A key with one piece that holds no string twice has nothing to compare: the piece is copied whole.
+    alone, most = "pieces = 1 and not within", (MOST - BATCH) // (STRINGS + length)
 
     def with_bodies(of: DataFrame) -> DataFrame:
         entries = of.groupBy("one.id", "one.mark").agg(F.collect_list(F.struct("key", "hash", "copied", "one.first", "one.n")).alias("entries"))
@@ -240,15 +243,16 @@ def remove_repeated(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
 
         return sources.join(entries, place).select(F.inline(F.transform("entries", entry)))
 
-    found = _shared(with_bodies(different.join(crowded, "key", "left_anti")), length)
+    found = _shared(with_bodies(different.where(f"not ({alone}) and pieces <= {most}")), length)
+    crowded = different.where(F.col("pieces") > most)
     if not crowded.isEmpty():
-        found = found.union(_counted(with_bodies(different.join(crowded, "key", "left_semi")), length, tables))
-    found = pieces.where("differ").join(found.toDF("key", "hash", "from", "to"), ["key", "hash"])
-    # A key with one piece that is never cut short: every string in it repeats.
-    alone = pieces.where("not differ").withColumns({"from": F.lit(0), "to": F.col("n") + (length - 1)})
+        found = found.union(_counted(with_bodies(crowded), length, tables))
+    whole = different.where(alone).select("key", "hash", F.lit(0).alias("first"), (F.col("one.n") + (length - 1)).alias("last"))
+    found = pieces.join(found.union(whole).toDF("key", "hash", "from", "to"), ["key", "hash"])
     run = F.struct((F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
-    found = found.select(*place, run.alias("run")).union(alone.select(*place, run.alias("run")))
-    runs = tables.keep(found.groupBy(*place).agg(F.collect_set("run").alias("runs")))
+    runs = tables.keep(found.groupBy(*place).agg(F.collect_set(run).alias("runs")))
+    tables.drop(pieces_path)
+    tables.drop(different_path)
     flagged = flag_possible(texts, place, runs, "touched").withColumn("body", F.col("text").cast("binary"))
     touched = flagged.where("touched").join(runs, place, "left")
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
