@@ -111,7 +111,7 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
                     ["id", "mark", "first", "n", "key", "twice", "hash"],
                 )
 
-    return texts.mapInArrow(cut, "id bigint, mark bigint, first bigint, n int, key bigint, twice boolean, hash bigint")
+    return texts.mapInArrow(cut, "id bigint, mark int, first bigint, n int, key bigint, twice boolean, hash bigint")
 
 
 def _shared(pieces: DataFrame, length: int) -> DataFrame:
@@ -217,7 +217,7 @@ def remove_repeated(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
     body = F.coalesce(F.col(text), F.lit(""))
     known = F.col(doc_id).cast("long")
     texts = docs.select(
-        F.col(doc_id).alias("doc"), F.coalesce(known, F.lit(0)).alias("id"), F.xxhash64(known.isNull(), body).alias("mark"), body.alias("text")
+        F.col(doc_id).alias("doc"), F.coalesce(known, F.xxhash64(body)).alias("id"), F.hash(known.isNull(), body).alias("mark"), body.alias("text")
     )
     place = ["id", "mark"]
     cut, cut_path = tables.keep_at(_cut(texts.where(F.octet_length("text") >= length), length))
