@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.json_codec import body_text
 from spendlens.functions.parsing import amount_cents, double_cents
-from spendlens.operators import approx, behaviour, enrich, history, messages, monitor, quality, reports, synthetic, vocabulary
+from spendlens.operators import approx, behaviour, enrich, history, messages, monitor, people, quality, reports, synthetic, vocabulary
 from spendlens.operators.prepare import typed_customers, typed_transactions, with_calendar
 from spendlens.plans import batch, replay
 from spendlens.schemas import CUSTOMER_TOPIC, ENVELOPE, TRANSACTION_TOPIC
@@ -276,6 +276,10 @@ def unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.unusual_amounts(read_table(spark, tables_dir, TRANSACTIONS))
 
 
+def linked_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.linked_customers(read_table(spark, tables_dir, CUSTOMERS), read_table(spark, tables_dir, TRANSACTIONS))
+
+
 def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.categories_bought_together(read_table(spark, tables_dir, TRANSACTIONS))
 
