@@ -121,12 +121,9 @@ def start_current_customer_reports(spark: SparkSession, job: StreamJob, k: int =
         return read_batches(spark, f"{job.folder}/{name}", schema).where(condition).drop("batch")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.persist()
-        try:
-            for name, found in (("purchases", purchases(messages)), ("versions", versions(messages))):
-                write_batch(found, f"{job.folder}/{name}", batch_id)
-        finally:
-            messages.unpersist()
+        # Each of the two decodes messages of its own topic, so caching the batch would save little.
+        for name, found in (("purchases", purchases(batch)), ("versions", versions(batch))):
+            write_batch(found, f"{job.folder}/{name}", batch_id)
         now, earlier = f"batch = {batch_id}", f"batch < {batch_id}"
         known = stored("versions", _VERSIONS, f"batch <= {batch_id}")
         parts = [purchase_sums(stored("purchases", _PURCHASES, now), known)]

@@ -10,6 +10,7 @@ import unicodedata
 
 from spendlens.functions.parsing import fold_text
 from spendlens.operators import messages, vocabulary
+from spendlens.operators.prepare import typed_customers
 from spendlens.plans import batch
 from spendlens.schemas import ENVELOPE
 from spendlens.sources.topics import TopicLog
@@ -79,6 +80,31 @@ def test_messages_are_checked(spark, tmp_path):
     assert [r.offset for r in spark.read.parquet(job.result).collect()] == [0]
 
 
+def test_bodies_of_good_messages_are_not_held(spark, tmp_path, monkeypatch):
+    customers = typed_customers(fixtures.customers(spark, CUSTOMERS))
+    held = []
+    unpersist = type(customers).unpersist
+
+    def measured(frame, *args):
+        held.append(sum(info.memSize() + info.diskSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return unpersist(frame, *args)
+
+    # Made-up messages with a long field that no table takes.
+    body = '{"id_transacao":%d,"id_cliente":"1","valor":900,"data":"2024-01-05","note":"' + "x" * 100_000 + '"}'
+    spark.createDataFrame([message(body % k, offset=k) for k in range(20)], ENVELOPE).write.parquet(str(tmp_path / "log"))
+    starts = {
+        "validation": stream_jobs.start_validation,
+        "enriched": lambda s, job: stream_jobs.start_enriched(s, job, customers),
+        "high_value": lambda s, job: stream_jobs.start_high_value(s, job, customers),
+        "orphans": lambda s, job: stream_jobs.start_orphans(s, job, customers),
+    }
+    monkeypatch.setattr(type(customers), "unpersist", measured)
+    spark.catalog.clearCache()
+    for name, start in starts.items():
+        start(spark, stream_jobs.StreamJob(TopicLog(path=str(tmp_path / "log")), str(tmp_path / name))).awaitTermination()
+    assert len(held) == 4 and all(0 < size < 200_000 for size in held)
+
+
 def test_negative_amounts_lower_running_totals(spark, tmp_path):
     job = stream_jobs.StreamJob(TopicLog(path=str(tmp_path / "log" / "*")), str(tmp_path / "job"))
     for k, amount in enumerate([-500, 600]):
