@@ -13,17 +13,20 @@ documents are then matched to patterns by their rank within their length.
 from __future__ import annotations
 
 import functools
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendlens.llm.bpe import RUN_BEFORE_SPACE, read_file
+from spendlens.llm.bpe import read_file
+from spendlens.llm.words import text_bytes
 from spendlens.sources.run_tables import RunTables
 
 #: A pattern: (length, how many) pairs.
@@ -107,60 +110,122 @@ def plan(counts: np.ndarray, capacity: int, rounds: int = 200, rate: float = 0.1
     return used + pack_rest(left, capacity)
 
 
+#: White space of one byte, and the last two bytes of all longer white space characters.
+_SPACES = np.isin(np.arange(256), [*range(9, 14), 32])
+_LONG_SPACES = [int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(128, 0x3001)) if c.isspace()]
+_WORD_BYTES = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+_SIGNS = ~_WORD_BYTES & (np.arange(256) < 128)
+#: Texts are encoded in slices of about this many bytes.
+SLICE = 1 << 22
+#: Parts that the tokenizer is given at once.
+CALL = 1 << 14
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The runs of bytes between ``offsets`` of ``data``, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def part_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a part of a text starts at each byte; parts can be encoded separately.
+
+    A byte-level tokenizer never joins a letter or digit and a sign after it,
+    nor anything but white space and white space after it.
+    """
+    before, after = data[:-1], data[1:]
+    starts = np.ones(len(data), bool)
+    starts[1:] = _WORD_BYTES[before] & _SIGNS[after] | (before > 32) & _SPACES[after]
+    # White space of several bytes belongs to what follows.
+    unsure = np.flatnonzero(starts[1:] & (before > 127))
+    ends = data[unsure - 1].astype(np.int64) << 8 | data[unsure]
+    starts[unsure[np.isin(ends, _LONG_SPACES)] + 1] = False
+    return starts
+
+
 class JsonEncoder:
     """Packed ids of texts by the file of a byte-level tokenizer of the ``tokenizers`` library.
 
-    Texts are put together from their words, of which the last ``most`` to
-    twice as many are remembered. A text's new words are encoded in one call.
+    Texts are put together from parts that they share, mostly a word and the
+    space before it. Each different part of a slice of texts is encoded once.
+    Parts are remembered for later slices until there are more than ``most``;
+    then only those of the latest slice stay.
     """
 
-    def __init__(self, data: bytes, most: int = 250_000) -> None:
+    def __init__(self, data: bytes, most: int = 500_000) -> None:
         self._tokenizer = Tokenizer.from_str(data.decode())
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         tokens = self._tokenizer.get_vocab()
         # A byte-level token is written with one character for each byte.
         self._n_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self._n_bytes[list(tokens.values())] = [len(token) for token in tokens]
-        self._most, self._words, self._previous = most, {}, {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: set[str]) -> list[str]:
-        """Have all ``words``, each after a space, among those remembered; returns the new ones."""
-        if len(self._words) >= self._most:
-            self._previous, self._words = self._words, {}
-        known, new = self._words, []
-        for word in words:
-            if word not in known:
-                ids = self._previous.get(word)
-                if ids is not None:
-                    known[word] = ids
-                elif not word or word[-1].isspace():
-                    # White space and the next word's space would be one piece.
-                    known[word] = self._ids(" " + word).tobytes()
-                else:
-                    new.append(word)
-        if new:
-            ids = self._ids(" " + " ".join(new))
-            ends = np.cumsum([len(word.encode()) + 1 for word in new])
-            stops = 4 * np.searchsorted(np.cumsum(self._n_bytes[ids]), ends) + 4
-            packed, start = ids.tobytes(), 0
-            for word, stop in zip(new, stops.tolist()):
-                known[word] = packed[start:stop]
-                start = stop
-        return new
-
-    def __call__(self, text: str) -> bytes:
-        if RUN_BEFORE_SPACE.search(text) or any(special in text for special in self._special):
-            return self._ids(text).tobytes()
-        head, *rest = text.split(" ")
-        new = self._learn(set(rest))
-        ids = self._ids(head).tobytes() + b"".join(map(self._words.__getitem__, rest))
-        for word in new:
-            if len(word) >= 100:
-                del self._words[word]
-        return ids
+        self._most = most
+        self._parts, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_binary())
+
+    def _has_special(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for special in self._special:
+            found |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        return found
+
+    def _encode(self, parts: pa.Array) -> pa.Array:
+        """The packed ids of each part."""
+        ids = []
+        for first in range(0, len(parts), CALL):
+            texts = parts.slice(first, CALL).cast(pa.large_string()).to_pylist()
+            found = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found[0].ids, "<u4"))
+        if not ids:
+            return parts
+        ids = np.concatenate(ids)
+        ends = np.cumsum(pc.binary_length(parts).to_numpy())
+        stops = np.searchsorted(np.cumsum(self._n_bytes[ids]), ends) + 1
+        return binary_array(ids, 4 * np.concatenate(([0], stops)))
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        """The packed ids of different parts, which are remembered."""
+        at = pc.index_in(parts, value_set=self._parts)
+        new = parts.filter(at.is_null())
+        # Long parts hardly occur again.
+        ids, short = self._encode(new), pc.less(pc.binary_length(new), 100)
+        places = at.to_numpy(zero_copy_only=False).copy()
+        places[np.isnan(places)] = len(self._parts) + np.arange(len(new))
+        found = pa.concat_arrays([self._ids, ids]).take(pa.array(places.astype(np.int64)))
+        if len(self._parts) + len(new) > self._most:
+            short = pc.less(pc.binary_length(parts), 100)
+            self._parts, self._ids = parts.filter(short), found.filter(short)
+        else:
+            self._parts = pa.concat_arrays([self._parts, new.filter(short)])
+            self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
+        return found
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; null counts as empty."""
+        texts = texts.fill_null("")
+        special = self._has_special(texts)
+        data, offsets = text_bytes(texts)
+        first = 0
+        while first < len(texts):
+            if special[first]:
+                yield np.array(self._tokenizer.encode(texts[first].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+                first += 1
+                continue
+            last = int(np.searchsorted(offsets, offsets[first] + SLICE, "right")) - 1
+            last = min(max(last, first + 1), len(texts))
+            last = first + int(np.argmax(np.append(special[first:last], True)))
+            yield from self._slice(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+            first = last
+
+    def _slice(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
+        starts = np.append(part_starts(data), True)
+        starts[offsets] = True
+        bounds = np.flatnonzero(starts)
+        parts = binary_array(data, bounds).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        packed = ids.buffers()[2]
+        stops = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(bounds, offsets)].tolist()
+        for start, stop in zip(stops, stops[1:]):
+            yield packed[start:stop].to_pybytes()
 
 
 @functools.lru_cache(maxsize=2)
@@ -183,8 +248,8 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, doc
         encoder = _encoder(data.value)
         for batch in batches:
             rows = []
-            for document, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder(body.as_py() or "") + end
+            for document, ids in zip(batch.column(0).to_pylist(), encoder(batch.column(1))):
+                ids += end
                 for k, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     rows.append((document, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
             columns = zip(*rows) if rows else [[]] * 5

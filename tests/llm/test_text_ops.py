@@ -201,6 +201,20 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack(frame(spark, []), tokenizer_file("byte_bpe_50k.json")).count() == 0
 
 
+@pytest.mark.parametrize("most", [3, 1000])
+def test_json_encoder_encodes_a_shared_part_once(most, monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoder, tokenizer = packing.JsonEncoder(packing.read_file(path), most), Tokenizer.from_file(path)
+    encoded, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda parts: encoded.extend(parts.to_pylist()) or encode(parts))
+    texts = [*ODD_TEXTS, "One fjordling, two fjordling.", "A fjordling\nand\u2003\n\n fjordling", "'sx\u00a0 \nit's", "end. \n"]
+    for _ in range(2):
+        found = list(encoder(pa.array(texts)))
+        assert found == [np.array(tokenizer.encode(x or "", add_special_tokens=False).ids, "<u4").tobytes() for x in texts]
+    assert encoded.count(b" fjordling") == 1 or most == 3
+    assert {part for part in encoded if b"fjordling" in part} == {b" fjordling", "\nand\u2003\n\n fjordling".encode()}
+
+
 def test_plan_is_near_the_bound():
     counts = np.zeros(101, np.int64)
     np.add.at(counts, np.random.default_rng(3).integers(1, 101, 3000), 1)
