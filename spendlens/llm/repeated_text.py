@@ -21,7 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.row_filter import flag_possible, possible
@@ -114,6 +114,20 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(cut, "id bigint, mark int, first bigint, n int, key bigint, twice boolean, hash bigint")
 
 
+def _repeated_keys(cut: DataFrame) -> DataFrame:
+    """The pieces whose key occurs again; one of each set of equal pieces is ``entered``, and ``copied`` if there are more.
+
+    ``pieces`` counts the different pieces of a key, and ``within`` says whether
+    any may hold a string twice. Rows are dealt out once, by key.
+    """
+    of_key, equal = Window.partitionBy("key"), Window.partitionBy("key", "hash")
+    again = cut.withColumn("places", F.sum(F.col("twice").cast("int") + 1).over(of_key)).where("places > 1").drop("places")
+    marked = again.withColumn("entered", F.row_number().over(equal.orderBy("id", "mark", "first")) == 1)
+    marked = marked.withColumn("copied", F.count("*").over(equal) > 1)
+    different = F.sum(F.col("entered").cast("int")).over(of_key)
+    return marked.withColumns({"pieces": different, "within": F.max("twice").over(of_key)}).drop("twice")
+
+
 def _shared(pieces: DataFrame, length: int) -> DataFrame:
     """(key, hash, first, last): runs of bytes in repeated strings, by their place in a piece.
 
@@ -220,22 +234,14 @@ def remove_repeated(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
         F.col(doc_id).alias("doc"), F.coalesce(known, F.xxhash64(body)).alias("id"), F.hash(known.isNull(), body).alias("mark"), body.alias("text")
     )
     place = ["id", "mark"]
-    cut, cut_path = tables.keep_at(_cut(texts.where(F.octet_length("text") >= length), length))
-    shared = cut.groupBy("key").agg(F.sum(F.col("twice").cast("int") + 1).alias("places")).where("places > 1")
-    pieces, pieces_path = tables.keep_at(cut.join(shared, "key", "left_semi"))
-    tables.drop(cut_path)
-
-    one = F.min(F.struct("id", "mark", "first", "n")).alias("one")
-    different, path = tables.keep_at(pieces.groupBy("key", "hash").agg(one, (F.count("*") > 1).alias("copied"), F.max("twice").alias("twice")))
-    keys = different.groupBy("key").agg(F.count("*").alias("pieces"), F.max("twice").alias("within"))
-    different, different_path = tables.keep_at(different.drop("twice").join(keys, "key"))
-    tables.drop(path)
+    pieces, pieces_path = tables.keep_at(_repeated_keys(_cut(texts.where(F.octet_length("text") >= length), length)))
+    different = pieces.where("entered")
     # A key with one piece that holds no string twice has nothing to compare: the piece is copied whole.
     alone, most = "pieces = 1 and not within", (MOST - BATCH) // (STRINGS + length)
 
     def with_bodies(of: DataFrame) -> DataFrame:
-        entries = of.groupBy("one.id", "one.mark").agg(F.collect_list(F.struct("key", "hash", "copied", "one.first", "one.n")).alias("entries"))
-        sources = possible(texts, place, of.select("one.id", "one.mark")).select(*place, F.col("text").cast("binary").alias("body"))
+        entries = of.groupBy(*place).agg(F.collect_list(F.struct("key", "hash", "copied", "first", "n")).alias("entries"))
+        sources = possible(texts, place, of.select(*place)).select(*place, F.col("text").cast("binary").alias("body"))
 
         def entry(e: Column) -> Column:
             span = F.substring("body", (e["first"] + 1).cast("int"), e["n"] + (length - 1))
@@ -247,12 +253,11 @@ def remove_repeated(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
     crowded = different.where(F.col("pieces") > most)
     if not crowded.isEmpty():
         found = found.union(_counted(with_bodies(crowded), length, tables))
-    whole = different.where(alone).select("key", "hash", F.lit(0).alias("first"), (F.col("one.n") + (length - 1)).alias("last"))
-    found = pieces.join(found.union(whole).toDF("key", "hash", "from", "to"), ["key", "hash"])
+    whole = different.where(alone).select("key", "hash", F.lit(0).alias("first"), (F.col("n") + (length - 1)).alias("last"))
+    found = pieces.select(*place, "first", "key", "hash").join(found.union(whole).toDF("key", "hash", "from", "to"), ["key", "hash"])
     run = F.struct((F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
     runs = tables.keep(found.groupBy(*place).agg(F.collect_set(run).alias("runs")))
     tables.drop(pieces_path)
-    tables.drop(different_path)
     flagged = flag_possible(texts, place, runs, "touched").withColumn("body", F.col("text").cast("binary"))
     touched = flagged.where("touched").join(runs, place, "left")
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")

@@ -85,6 +85,16 @@ def plain_removal(texts: list[bytes], length: int) -> list[tuple[bytes, int]]:
     return out
 
 
+def test_pieces_of_repeated_keys_are_found_in_one_shuffle(spark):
+    rows = [(1, 0, 0, 9, 5, False, 50), (2, 0, 7, 9, 5, False, 50), (3, 0, 0, 9, 5, False, 51), (4, 0, 0, 9, 6, False, 60), (4, 0, 9, 9, 7, True, 70)]
+    cut = spark.createDataFrame(rows, "id bigint, mark int, first bigint, n int, key bigint, twice boolean, hash bigint")
+    found = repeated_text._repeated_keys(cut)
+    columns = ["id", "key", "entered", "copied", "pieces", "within"]
+    expected = [(1, 5, True, True, 2, False), (2, 5, False, True, 2, False), (3, 5, True, False, 2, False), (4, 7, True, False, 1, True)]
+    assert sorted(map(tuple, found.select(columns).collect())) == expected
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("crowd", [None, 3])
 @pytest.mark.parametrize("length", [50, 200])
 def test_repeated_text_is_removed(spark, monkeypatch, length, crowd):
