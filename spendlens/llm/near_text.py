@@ -144,7 +144,7 @@ def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
 def _verified(sets: DataFrame, percent: int, miss: float) -> DataFrame:
     def verify(group: pa.Table) -> pa.Table:
         ids = group["id"].to_numpy()
-        pairs = Verifier([np.frombuffer(s.as_py(), np.uint64) for s in group["set"]], percent, miss).links()
+        pairs = Verifier([np.frombuffer(s.as_buffer(), np.uint64) for s in group["set"]], percent, miss).links()
         a, b = np.array(list(pairs), int).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 

@@ -254,6 +254,8 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, doc
                     rows.append((document, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        # Python processes outlive their tasks; what is free is of use to others on the machine.
+        pa.default_memory_pool().release_unused()
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]

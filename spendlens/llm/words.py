@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes, which bounds the
 #: memory of the running sums (a longer text is a slice of its own).
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)

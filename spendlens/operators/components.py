@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from spendlens.sources.run_tables import RunTables
 
+#: A round's links are written in files of about this many, not in one file per shuffle partition.
+FILE_LINKS = 100_000
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -44,5 +47,6 @@ def components(links: DataFrame, tables: RunTables) -> DataFrame:
                 now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         before, old = state, path
-        now, path = tables.keep_at(_small_star(_large_star(now).distinct()).distinct())
+        links = _small_star(_large_star(now).distinct()).distinct()
+        now, path = tables.keep_at(links.coalesce(1 + state[0] // FILE_LINKS))
         tables.drop(old)

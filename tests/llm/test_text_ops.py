@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -83,6 +84,15 @@ def test_word_hashes_tell_words_apart():
     assert len(set(hashes.values())) == len(hashes)
 
 
+def test_hashing_words_takes_little_memory_however_many_texts_come_at_once():
+    texts = pa.array(["several words of a text " * 80] * 4000)
+    tracemalloc.start()
+    assert sum(len(found.hashes) for _, _, found in words.slices(texts)) == 4000 * 400
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 25_000_000
+
+
 def shingle_set(text, size):
     found = WORD.findall((text or "").lower())
     return {tuple(found[k : k + size]) for k in range(max(1, len(found) - size + 1))} if found else set()
@@ -151,6 +161,11 @@ def test_components_of_chains_and_stars(spark):
     assert sorted((r.node, r.component) for r in found) == sorted(expected.items())
 
 
+def test_few_links_are_written_in_one_file(spark):
+    links = spark.range(2000).selectExpr("id + 1 x", "id - id % 4 y").repartition(4)
+    assert len(components(links, RunTables(spark, "test")).inputFiles()) == 1
+
+
 def test_host_rules_measures_and_verdicts(spark):
     texts = [*ODD_TEXTS, "p q r s p q r t\nline\nline\n \nline", "| # $ " * 30 + " ".join(f"w{k}" for k in range(60))]
     texts.append(" ".join(f"clean{k}" for k in range(80)))
