@@ -29,9 +29,10 @@ from spendlens.llm.suffixes import END, MOST, repeated_strings
 from spendlens.sources.run_tables import RunTables
 from spendlens.llm.words import mix, text_bytes
 
-#: Bytes of the shorter strings whose smallest hash is a string's key, and most strings of a piece.
+#: Fewest bytes of the shorter strings whose smallest hash is a string's key.
 GRAM = 70
-STRINGS = 130
+#: Most strings of a piece. No more than these share one shorter string, or a cut would make its key occur again.
+STRINGS = 131
 _PLACE = np.uint64(21)
 #: Strings are hashed for so many starts at a time, however long texts are.
 SECTION = 1 << 16
@@ -67,7 +68,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tupl
     ``twice`` marks pieces that may hold a string twice, as the shorter string
     of their key is in more than one place.
     """
-    gram = min(GRAM, length)
+    gram = max(min(GRAM, length), length - STRINGS + 1)
     for base in range(0, len(data) - length + 1, SECTION):
         part = data[base : base + SECTION + length - 1]
         hashes = _Hashes(part)

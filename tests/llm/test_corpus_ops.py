@@ -95,6 +95,13 @@ def test_pieces_of_repeated_keys_are_found_in_one_shuffle(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("length", [50, 200, 500])
+def test_keys_occur_once_in_text_without_repeats(length):
+    data = np.frombuffer("".join(random.Random(length).choices("abcdefgh ", k=60_000)).encode(), np.uint8)
+    keys = np.concatenate([piece[3] for piece in repeated_text._pieces(data, np.array([0, 20_000, 60_000]), length)])
+    assert len(keys) == len(set(keys.tolist())) > 100
+
+
 @pytest.mark.parametrize("crowd", [None, 3])
 @pytest.mark.parametrize("length", [50, 200])
 def test_repeated_text_is_removed(spark, monkeypatch, length, crowd):
